@@ -8,6 +8,7 @@ from blotter.operators import checks as C
 from blotter.operators import dictionary as D
 from blotter.operators import quality as Q
 from blotter.plans.inputs import lookups_for, records
+from blotter.plans import reference_sql as S
 from blotter.schema import COLUMNS
 from blotter.sources.tables import read_housing_list, read_precincts
 
@@ -154,3 +155,152 @@ def duplicate_complaint_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_complaint_keys(records(spark, data_dir))
 
 
+
+
+# The jobs this module offers.
+JOBS = [
+    "check_borough",
+    "check_complaint_dates",
+    "check_complaint_key",
+    "check_complaint_times",
+    "check_coordinates",
+    "check_detail_codes",
+    "check_housing",
+    "check_jurisdiction",
+    "check_lat_lon",
+    "check_law_category",
+    "check_location",
+    "check_offense_codes",
+    "check_park",
+    "check_precinct",
+    "check_premises",
+    "check_status",
+    "classify_date_span",
+    "code_description_counts",
+    "column_audit",
+    "description_variant_summary",
+    "detail_code_dictionary",
+    "distinct_location_pairs",
+    "duplicate_complaint_keys",
+    "housing_lookup_names",
+    "invalid_value_counts",
+    "key_status_counts",
+    "offense_code_dictionary",
+    "quality_report",
+    "repair_detail_descriptions",
+    "repair_midnight_times",
+    "repair_offense_descriptions",
+    "top_invalid_values",
+    "validity_counts",
+]
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what each job returns.
+
+def _single_sql(column: str) -> str:
+    return S.with_judged(f"SELECT cmplnt_num, {column} AS value, {column}__reason AS reason FROM judged")
+
+
+def _long_sql(columns) -> str:
+    parts = [f"SELECT cmplnt_num, '{c}' AS column_name, {c} AS value, {c}__reason AS reason FROM judged"
+             for c in columns]
+    return S.with_judged(" UNION ALL ".join(parts))
+
+
+CHECK_COMPLAINT_KEY_SQL = _single_sql("cmplnt_num")
+CHECK_COMPLAINT_DATES_SQL = _long_sql(C.DATE_COLUMNS)
+CHECK_COMPLAINT_TIMES_SQL = _long_sql(C.TIME_COLUMNS)
+CHECK_OFFENSE_CODES_SQL = _long_sql(["ky_cd", "ofns_desc"])
+CHECK_DETAIL_CODES_SQL = _long_sql(["pd_cd", "pd_desc"])
+CHECK_STATUS_SQL = _single_sql("crm_atpt_cptd_cd")
+CHECK_LAW_CATEGORY_SQL = _single_sql("law_cat_cd")
+CHECK_JURISDICTION_SQL = _single_sql("juris_desc")
+CHECK_BOROUGH_SQL = _single_sql("boro_nm")
+CHECK_PRECINCT_SQL = _single_sql("addr_pct_cd")
+CHECK_LOCATION_SQL = _single_sql("loc_of_occur_desc")
+CHECK_PREMISES_SQL = _single_sql("prem_typ_desc")
+CHECK_PARK_SQL = _single_sql("parks_nm")
+CHECK_HOUSING_SQL = _single_sql("hadevelopt")
+CHECK_COORDINATES_SQL = _long_sql(C.COORDINATE_COLUMNS)
+CHECK_LAT_LON_SQL = _single_sql("lat_lon")
+
+CLASSIFY_DATE_SPAN_SQL = S.with_records(
+    "SELECT cmplnt_num, cmplnt_fr_dt, cmplnt_to_dt, CASE "
+    f"WHEN NOT ({S.blank('cmplnt_fr_dt')}) AND {S.blank('cmplnt_to_dt')} THEN 'EXACT' "
+    f"WHEN {S.blank('cmplnt_fr_dt')} AND NOT ({S.blank('cmplnt_to_dt')}) THEN 'ENDPOINT' "
+    f"WHEN NOT ({S.blank('cmplnt_fr_dt')}) AND NOT ({S.blank('cmplnt_to_dt')}) THEN 'RANGE' "
+    "ELSE 'INVALID' END AS span FROM records")
+
+REPAIR_MIDNIGHT_TIMES_SQL = S.with_records(
+    " UNION ALL ".join(f"SELECT cmplnt_num, '{c}' AS column_name, {S.repaired_time(c)} AS value "
+                       f"FROM records WHERE {c} <> ''" for c in C.TIME_COLUMNS))
+
+HOUSING_LOOKUP_NAMES_SQL = "SELECT DISTINCT upper(name) AS name FROM housing_developments"
+
+DISTINCT_LOCATION_PAIRS_SQL = S.with_records(
+    "SELECT DISTINCT cmplnt_num, loc_of_occur_desc AS location FROM records")
+
+KEY_STATUS_COUNTS_SQL = S.with_records(
+    f"SELECT CASE WHEN {S.blank('cmplnt_num')} THEN 'INVALID' ELSE 'VALID' END AS reason, "
+    "count(*) AS n FROM records GROUP BY 1")
+
+COLUMN_AUDIT_SQL = S.with_judged(" UNION ALL ".join(
+    f"SELECT cmplnt_num, '{c}' AS column_name, {c} AS value, {c}__reason AS reason, "
+    f"CASE WHEN {c}__reason = 'VALID' THEN 'valid' ELSE 'invalid' END AS outcome FROM judged"
+    for c in COLUMNS))
+
+_AUDIT_LONG = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, {c}__reason AS reason FROM judged" for c in COLUMNS)
+
+VALIDITY_COUNTS_SQL = S.with_judged(
+    f"SELECT column_name, count(*) FILTER (WHERE reason = 'VALID') AS n_valid, "
+    f"count(*) FILTER (WHERE reason <> 'VALID') AS n_invalid FROM ({_AUDIT_LONG}) GROUP BY column_name")
+
+_INVALID_COUNTS = (f"SELECT column_name, value, reason, count(*) AS n FROM ({_AUDIT_LONG}) "
+                   "WHERE reason <> 'VALID' GROUP BY ALL")
+
+INVALID_VALUE_COUNTS_SQL = S.with_judged(_INVALID_COUNTS)
+
+_TOP_INVALID = (f"SELECT column_name, value, reason, n FROM (SELECT *, max(n) OVER (PARTITION BY column_name) "
+                f"AS top FROM ({_INVALID_COUNTS})) WHERE n = top")
+
+TOP_INVALID_VALUES_SQL = S.with_judged(_TOP_INVALID)
+
+QUALITY_REPORT_SQL = S.with_judged(
+    f"SELECT column_name, 'VALID COUNT' AS metric, NULL::VARCHAR AS value, NULL::VARCHAR AS reason, "
+    f"count(*) FILTER (WHERE reason = 'VALID') AS n FROM ({_AUDIT_LONG}) GROUP BY column_name "
+    f"UNION ALL SELECT column_name, 'INVALID COUNT', NULL, NULL, count(*) FILTER (WHERE reason <> 'VALID') "
+    f"FROM ({_AUDIT_LONG}) GROUP BY column_name "
+    f"UNION ALL SELECT column_name, 'MAX INVALID OCCURRENCE', value, reason, n FROM ({_TOP_INVALID})")
+
+CODE_DESCRIPTION_COUNTS_SQL = S.with_records(
+    "SELECT 'ky_cd' AS code_column, ky_cd AS code, ofns_desc AS description, count(*) AS n "
+    "FROM records GROUP BY ALL UNION ALL SELECT 'pd_cd', pd_cd, pd_desc, count(*) FROM records GROUP BY ALL")
+
+OFFENSE_CODE_DICTIONARY_SQL = (f"WITH {S.RECORDS_CTE}, {S.OFFENSE_DICTIONARY_CTE} "
+                               "SELECT code, description, n FROM offense_dictionary")
+DETAIL_CODE_DICTIONARY_SQL = (f"WITH {S.RECORDS_CTE}, {S.DETAIL_DICTIONARY_CTE} "
+                              "SELECT code, description, n FROM detail_dictionary")
+
+REPAIR_OFFENSE_DESCRIPTIONS_SQL = (
+    f"WITH {S.RECORDS_CTE}, {S.OFFENSE_DICTIONARY_CTE} SELECT r.cmplnt_num, r.ky_cd, d.description "
+    "FROM records r JOIN offense_dictionary d ON d.code = r.ky_cd")
+REPAIR_DETAIL_DESCRIPTIONS_SQL = (
+    f"WITH {S.RECORDS_CTE}, {S.DETAIL_DICTIONARY_CTE} SELECT r.cmplnt_num, r.pd_cd, d.description "
+    "FROM records r JOIN detail_dictionary d ON d.code = r.pd_cd")
+
+DESCRIPTION_VARIANT_SUMMARY_SQL = S.with_records(
+    "SELECT ky_cd, sum(n) AS n_rows, sum(n) FILTER (WHERE is_blank) AS n_blank_raw, "
+    "count(*) FILTER (WHERE NOT is_blank) AS n_variants, "
+    "arg_min(ofns_desc, rk) FILTER (WHERE NOT is_blank) AS top_description, "
+    "coalesce(min(n) FILTER (WHERE rk = 1 AND NOT is_blank), 0) / sum(n) AS top_share "
+    f"FROM (SELECT ky_cd, ofns_desc, count(*) AS n, {S.blank('ofns_desc')} AS is_blank, "
+    f"row_number() OVER (PARTITION BY ky_cd, {S.blank('ofns_desc')} ORDER BY count(*) DESC, ofns_desc) AS rk "
+    f"FROM records WHERE NOT ({S.blank('ky_cd')}) GROUP BY ky_cd, ofns_desc) GROUP BY ky_cd")
+DESCRIPTION_VARIANT_SUMMARY_SQL = (
+    f"SELECT ky_cd, n_rows, coalesce(n_blank_raw, 0) AS n_blank, n_variants, top_description, top_share "
+    f"FROM ({DESCRIPTION_VARIANT_SUMMARY_SQL})")
+
+DUPLICATE_COMPLAINT_KEYS_SQL = S.with_records(
+    "SELECT cmplnt_num, count(*) AS n_rows, count(DISTINCT (" + ", ".join(COLUMNS) + ")) AS n_versions "
+    f"FROM records WHERE NOT ({S.blank('cmplnt_num')}) GROUP BY cmplnt_num HAVING count(*) > 1")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import cleaning as K
+from blotter.plans import reference_sql as S
 from blotter.plans.inputs import cleaned, lookups_for, records, typed
+from blotter.schema import COLUMNS
 from blotter.sources.tables import read_precincts
 
 
@@ -29,3 +31,30 @@ def clean_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, kept and dropped records per delivered borough text."""
     recs = records(spark, data_dir)
     return K.clean_reconciliation(recs, K.cleaning_lookups(recs, read_precincts(spark, data_dir)))
+
+
+# The jobs this module offers.
+JOBS = [
+    "clean_complaints",
+    "clean_reconciliation",
+    "rejected_complaints",
+    "type_complaints",
+]
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+CLEAN_COMPLAINTS_SQL = S.with_cleaned("SELECT * FROM cleaned")
+
+TYPE_COMPLAINTS_SQL = S.with_typed("SELECT * FROM typed")
+
+REJECTED_COMPLAINTS_SQL = S.with_judged(
+    "SELECT cmplnt_num, list_filter([" + ", ".join(
+        f"CASE WHEN NOT coalesce({ok}, false) THEN '{name}' END" for name, ok in S.gate_sql())
+    + "], lambda x: x IS NOT NULL) AS failed, [" + ", ".join(COLUMNS) + "] AS raw_values "
+    f"FROM judged WHERE NOT ({S.KEPT})")
+
+CLEAN_RECONCILIATION_SQL = S.with_judged(
+    f"SELECT boro_nm, count(*) AS raw_rows, count(*) FILTER (WHERE {S.KEPT}) AS kept_rows, "
+    f"count(*) - count(*) FILTER (WHERE {S.KEPT}) AS dropped_rows, "
+    f"(count(*) - count(*) FILTER (WHERE {S.KEPT})) / count(*) AS drop_share FROM judged GROUP BY boro_nm")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import explore as E
 from blotter.operators import reports as R
+from blotter.plans import reference_sql as S
 from blotter.plans.inputs import typed
 from blotter.sources.tables import read_poverty_rates, read_temperatures
 
@@ -40,3 +41,47 @@ def poverty_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per 0.01-degree map cell per borough inside the city viewport."""
     return E.point_density_grid(typed(spark, data_dir))
+
+
+# The jobs this module offers.
+JOBS = [
+    "borough_poverty_counts",
+    "monthly_temperature_counts",
+    "point_density_grid",
+    "poverty_correlation",
+    "temperature_correlation",
+    "temperature_regression",
+]
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+_MONTHLY = ("SELECT m.month, strftime(make_date(2000, m.month, 1), '%B') AS month_name, t.temp_f, m.n FROM "
+            "(SELECT CAST(month(report_date) AS INTEGER) AS month, count(*) AS n FROM typed GROUP BY 1) m "
+            "JOIN temperatures t ON t.month = m.month")
+_BOROUGH_POVERTY = (
+    "SELECT c.borough, c.year, p.poverty_rate, c.n FROM (SELECT borough, CAST(year(report_date) AS INTEGER) "
+    "AS year, count(*) AS n FROM typed GROUP BY ALL) c JOIN (SELECT DISTINCT borough, year, poverty_rate "
+    "FROM poverty_rates) p ON p.borough = replace(lower(c.borough), ' ', '') AND p.year = c.year")
+
+
+def _pearson(x: str, y: str) -> str:
+    return (f"CASE WHEN stddev_samp({x}) * stddev_samp({y}) = 0 THEN NULL "
+            f"ELSE covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END")
+
+
+MONTHLY_TEMPERATURE_COUNTS_SQL = S.with_typed(_MONTHLY)
+BOROUGH_POVERTY_COUNTS_SQL = S.with_typed(_BOROUGH_POVERTY)
+TEMPERATURE_CORRELATION_SQL = S.with_typed(
+    f"SELECT {_pearson('temp_f', 'n')} AS r, count(*) AS n_points FROM ({_MONTHLY})")
+POVERTY_CORRELATION_SQL = S.with_typed(
+    f"SELECT borough, {_pearson('poverty_rate', 'n')} AS r, count(*) AS n_points FROM ({_BOROUGH_POVERTY}) "
+    "GROUP BY borough")
+TEMPERATURE_REGRESSION_SQL = S.with_typed(
+    "SELECT slope, my - slope * mx AS intercept, n_points FROM (SELECT CASE WHEN var_samp(temp_f) = 0 "
+    "THEN NULL ELSE covar_samp(temp_f, n) / var_samp(temp_f) END AS slope, avg(temp_f) AS mx, avg(n) AS my, "
+    f"count(*) AS n_points FROM ({_MONTHLY}))")
+POINT_DENSITY_GRID_SQL = S.with_typed(
+    "SELECT borough, CAST(floor(round(latitude * 1000000) / 10000) AS BIGINT) AS lat_cell, "
+    "CAST(floor(round(longitude * 1000000) / 10000) AS BIGINT) AS lon_cell, count(*) AS n FROM typed "
+    "WHERE latitude BETWEEN 40.49 AND 40.93 AND longitude BETWEEN -74.28 AND -73.69 GROUP BY ALL")
