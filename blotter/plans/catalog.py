@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from blotter.plans import checks, cleaning, explore, reports
+from blotter.plans import checks, cleaning, deliveries, explore, reports
 
-MODULES: list[ModuleType] = [checks, cleaning, reports, explore]
+MODULES: list[ModuleType] = [checks, cleaning, reports, explore, deliveries]
 
 
 def jobs() -> dict:

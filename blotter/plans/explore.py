@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import explore as E
+from blotter.operators import models as M
 from blotter.operators import reports as R
+from blotter.operators import spatial as SP
 from blotter.plans import reference_sql as S
 from blotter.plans.inputs import typed
 from blotter.sources.tables import read_poverty_rates, read_temperatures
@@ -43,8 +45,32 @@ def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.point_density_grid(typed(spark, data_dir))
 
 
+def hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense map cells grouped into connected hotspots per borough."""
+    return SP.hotspot_cells(E.point_density_grid(typed(spark, data_dir)))
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means centroids of the cleaned complaint points per borough."""
+    return SP.hotspot_clusters(typed(spark, data_dir))
+
+
+def monthly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's monthly complaint counts forecast for 2016 from 2006-2015."""
+    return M.monthly_count_forecast(typed(spark, data_dir))
+
+
+def law_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out complaints scored by a law-category classifier trained on the rest."""
+    return M.law_category_model(typed(spark, data_dir))
+
+
 # The jobs this module offers.
 JOBS = [
+    "hotspot_cells",
+    "hotspot_clusters",
+    "law_category_model",
+    "monthly_count_forecast",
     "borough_poverty_counts",
     "monthly_temperature_counts",
     "point_density_grid",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators import approx as A
 from blotter.operators import reports as R
 from blotter.operators.checks import housing_names
 from blotter.plans import reference_sql as S
@@ -47,6 +48,9 @@ top_parks_per_borough = _report(R.top_parks_per_borough)
 bottom_parks_per_borough = _report(R.bottom_parks_per_borough)
 top_offenses_by_year = _report(R.top_offenses_by_year)
 borough_points = _report(R.borough_points)
+approx_distinct_keys_by_year = _report(A.approx_distinct_keys_by_year)
+approx_report_delay_quantiles = _report(A.approx_report_delay_quantiles)
+approx_top_premises = _report(A.approx_top_premises)
 
 
 def borough_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +66,9 @@ def count_by_housing_development(spark: SparkSession, data_dir: str) -> DataFram
 
 # The jobs this module offers.
 JOBS = [
+    "approx_distinct_keys_by_year",
+    "approx_report_delay_quantiles",
+    "approx_top_premises",
     "borough_law_year_cube",
     "borough_points",
     "borough_year_change",
