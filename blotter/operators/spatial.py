@@ -8,13 +8,20 @@ holds at least 0.5% of its borough's points, so a borough has at most 200 dense
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import profile as P
 from blotter.operators.lookup import stored
 
+# Python workers receive this module's functions by value, so they run whether or not the
+# package is installed where the workers start.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A cell is dense when n * DENSE_FACTOR >= its borough's total (n at least 0.5% of it).
 DENSE_FACTOR = 200
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from blotter.plans import checks, cleaning, deliveries, explore, reports
+from blotter.plans import checks, cleaning, deliveries, explore, reports, streams
 
-MODULES: list[ModuleType] = [checks, cleaning, reports, explore, deliveries]
+MODULES: list[ModuleType] = [checks, cleaning, reports, explore, deliveries, streams]
 
 
 def jobs() -> dict:

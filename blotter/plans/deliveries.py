@@ -35,20 +35,20 @@ JOBS = [
 
 # Reference SQL (DuckDB) stating what each job returns.
 
-_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*|)'
-_KIND = (f"CASE WHEN line = {S.quote(HEADER_LINE)} THEN 'header' WHEN {S.blank('line')} THEN 'blank' "
-         f"WHEN NOT regexp_matches(line, '^{_FIELD}(?:,{_FIELD})*\\z') THEN 'malformed' ELSE 'record' END")
-_FIELDS = (f"list_transform(regexp_extract_all(line || ',', '({_FIELD}),', 1), lambda x: CASE WHEN "
+FIELD_RE = r'(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*|)'
+LINE_KIND_SQL = (f"CASE WHEN line = {S.quote(HEADER_LINE)} THEN 'header' WHEN {S.blank('line')} THEN 'blank' "
+         f"WHEN NOT regexp_matches(line, '^{FIELD_RE}(?:,{FIELD_RE})*\\z') THEN 'malformed' ELSE 'record' END")
+LINE_FIELDS_SQL = (f"list_transform(regexp_extract_all(line || ',', '({FIELD_RE}),', 1), lambda x: CASE WHEN "
            "starts_with(x, '\"') THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)")
 
 SCAN_COMPLAINT_LINES_SQL = (
     "SELECT line_no, file_name, received_at, "
     + ", ".join(f"coalesce(f[{i + 1}], '') AS {c}" for i, c in enumerate(COLUMNS))
-    + f" FROM (SELECT line_no, file_name, received_at, {_FIELDS} AS f FROM complaint_lines "
-    f"WHERE {_KIND} = 'record')")
+    + f" FROM (SELECT line_no, file_name, received_at, {LINE_FIELDS_SQL} AS f FROM complaint_lines "
+    f"WHERE {LINE_KIND_SQL} = 'record')")
 
 MALFORMED_COMPLAINT_LINES_SQL = (
-    f"SELECT line_no, file_name, received_at, line FROM complaint_lines WHERE {_KIND} = 'malformed'")
+    f"SELECT line_no, file_name, received_at, line FROM complaint_lines WHERE {LINE_KIND_SQL} = 'malformed'")
 
 DELIVERY_AUDIT_SQL = (
     "SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS header_lines, "
@@ -57,4 +57,4 @@ DELIVERY_AUDIT_SQL = (
     "count(*) FILTER (WHERE kind = 'record') AS records, "
     "count(*) FILTER (WHERE kind = 'header') AS deliveries, "
     "min(received_at) AS first_received, max(received_at) AS last_received "
-    f"FROM (SELECT *, {_KIND} AS kind FROM complaint_lines) GROUP BY file_name")
+    f"FROM (SELECT *, {LINE_KIND_SQL} AS kind FROM complaint_lines) GROUP BY file_name")

@@ -165,14 +165,21 @@ def reason_sql(column: str) -> str:
 
 _PRECINCT_KEY = f"(CASE WHEN {is_int('r.addr_pct_cd')} THEN TRY_CAST(trim(r.addr_pct_cd, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END)"
 
-# Records with every lookup attached and a reason per column (``<column>__reason``).
-JUDGED_CTE = ("judged AS (SELECT r.*, od.description AS offense_entry, dd.description AS detail_entry, "
-              + ", ".join(f"{reason_sql(c)} AS {c}__reason" for c in COLUMNS)
-              + " FROM records r"
-              + " LEFT JOIN offense_dictionary od ON od.code = r.ky_cd"
-              + " LEFT JOIN detail_dictionary dd ON dd.code = r.pd_cd"
-              + f" LEFT JOIN (SELECT DISTINCT precinct FROM precincts) pl ON pl.precinct = {_PRECINCT_KEY}"
-              + " LEFT JOIN housing_names hl ON hl.name = upper(r.hadevelopt))")
+
+
+def judged_cte(source: str = "records", name: str = "judged") -> str:
+    """``source`` rows with every lookup attached and a reason per column (``<column>__reason``)."""
+    return (f"{name} AS (SELECT r.*, od.description AS offense_entry, dd.description AS detail_entry, "
+            + ", ".join(f"{reason_sql(c)} AS {c}__reason" for c in COLUMNS)
+            + f" FROM {source} r"
+            + " LEFT JOIN offense_dictionary od ON od.code = r.ky_cd"
+            + " LEFT JOIN detail_dictionary dd ON dd.code = r.pd_cd"
+            + f" LEFT JOIN (SELECT DISTINCT precinct FROM precincts) pl ON pl.precinct = {_PRECINCT_KEY}"
+            + " LEFT JOIN housing_names hl ON hl.name = upper(r.hadevelopt))")
+
+
+# Records with every lookup attached and a reason per column.
+JUDGED_CTE = judged_cte()
 
 GATED = ["rpt_dt", "ky_cd", "pd_cd", "crm_atpt_cptd_cd", "law_cat_cd", "juris_desc", "boro_nm",
          "addr_pct_cd", "loc_of_occur_desc", "prem_typ_desc", "x_coord_cd", "y_coord_cd",
@@ -207,8 +214,8 @@ def _clean_value(c: str) -> str:
     return c
 
 
-CLEANED_CTE = ("cleaned AS (SELECT " + ", ".join(_clean_value(c) for c in COLUMNS)
-               + f" FROM judged WHERE {KEPT})")
+CLEANED_VALUES = ", ".join(_clean_value(c) for c in COLUMNS)
+CLEANED_CTE = f"cleaned AS (SELECT {CLEANED_VALUES} FROM judged WHERE {KEPT})"
 
 
 def _typed_value(name: str, source: str) -> str:
