@@ -23,10 +23,12 @@ def sink_audit_tsv(audit: DataFrame, path: str) -> None:
 
 
 def scan_audit_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an audit written by ``sink_audit_tsv`` back (partition columns restored)."""
-    return (spark.read.options(sep="\t", header="true", escape='"', **UNTRIMMED)
-            .schema("cmplnt_num string, value string, reason string, column_name string, "
-                    "outcome string").csv(path))
+    """Read an audit written by ``sink_audit_tsv`` back (partition columns restored; empty text
+    stays empty text rather than null)."""
+    audit = (spark.read.options(sep="\t", header="true", escape='"', **UNTRIMMED)
+             .schema("cmplnt_num string, value string, reason string, column_name string, "
+                     "outcome string").csv(path))
+    return audit.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in audit.columns])
 
 
 def sink_clean_csv(cleaned: DataFrame, path: str) -> None:
