@@ -23,6 +23,8 @@ DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:([0-5]?[0-9]|60)\z"
 # A midnight written as hour 24 with zero minutes and seconds.
 MIDNIGHT_PATTERN = r"^24:(00?:00?)\z"
+# A time that is valid once midnight is repaired: a valid time, or an hour-24 midnight.
+REPAIRABLE_TIME_PATTERN = r"^(?:([01]?[0-9]|2[0-3]):[0-5]?[0-9]:([0-5]?[0-9]|60)|24:00?:00?)\z"
 
 
 def as_text(name_or_col) -> Column:
@@ -66,6 +68,11 @@ def is_time(c: Column) -> Column:
     return c.rlike(TIME_PATTERN)
 
 
+def is_repairable_time(c: Column) -> Column:
+    """True when the text is a valid time after midnight repair (without doing the repair)."""
+    return c.rlike(REPAIRABLE_TIME_PATTERN)
+
+
 def repair_midnight(c: Column) -> Column:
     """Rewrite an hour-24 midnight ('24:00:00', '24:0:0') to hour 00; other text is unchanged."""
     return F.regexp_replace(c, MIDNIGHT_PATTERN, "00:$1")

@@ -180,6 +180,58 @@ def column_rule(column: str) -> Column:
     raise ValueError(f"no rule for column {column!r}")
 
 
+def within(x: Column, lo: float, hi: float) -> Column:
+    """lo <= x <= hi with ``x`` written once (exact for these bounds: the midpoint and half-width
+    are exact in binary, and the subtraction near the bounds is exact)."""
+    mid, half = (lo + hi) / 2, (hi - lo) / 2
+    return F.abs(x - F.lit(mid)) <= F.lit(half)
+
+
+def is_valid(column: str) -> Column:
+    """True exactly when ``column_rule(column)`` is VALID, as a small boolean predicate.
+
+    The cleaning gates test validity only; building that test directly (instead of comparing a
+    label) keeps the generated code small enough for the JIT compiler and skips work: a valid
+    code is simply three digits from 100 to 999, a listed value is never blank, and so on.
+    """
+    v = F.col(column)
+    if column == "cmplnt_num":
+        out = ~blank(v)
+    elif column in DATE_COLUMNS:
+        year = F.substring_index(v, "/", -1).try_cast("int")
+        out = parse_date(v).isNotNull() & within(year, P.FIRST_YEAR, P.LAST_YEAR)
+    elif column in TIME_COLUMNS:
+        out = is_time(v)
+    elif column in ("ky_cd", "pd_cd"):
+        out = v.rlike(r"^[1-9][0-9][0-9]\z")
+    elif column == "crm_atpt_cptd_cd":
+        out = v.isin(P.STATUS_VALUES)
+    elif column == "law_cat_cd":
+        out = v.isin(P.LAW_CATEGORY_VALUES)
+    elif column == "boro_nm":
+        out = v.isin(P.BOROUGH_VALUES)
+    elif column == "loc_of_occur_desc":
+        out = v.isin(P.LOCATION_VALUES)
+    elif column in ("juris_desc", "prem_typ_desc"):
+        out = (v != P.CATCH_ALL_VALUE) & ~blank(v)
+    elif column == "addr_pct_cd":
+        # The list is joined on the integer value of integer texts only, so a match implies one.
+        out = F.col(PRECINCT_LISTED)
+    elif column in COORDINATE_COLUMNS:
+        lo, hi, _ = P.COORDINATE_BOUNDS[column]
+        plain = without_commas(v)
+        out = is_number(plain) & within(plain.try_cast("double"), lo, hi)
+    elif column == "lat_lon":
+        lat, lon = without_commas(F.col("latitude")), without_commas(F.col("longitude"))
+        # An unmatched pair extracts '' whose cast is null, so the equalities fail on their own.
+        out = (is_number(lat) & is_number(lon)
+               & (F.regexp_extract(v, LAT_LON_PATTERN, 1).try_cast("double") == lat.try_cast("double"))
+               & (F.regexp_extract(v, LAT_LON_PATTERN, 2).try_cast("double") == lon.try_cast("double")))
+    else:
+        return F.coalesce(column_rule(column) == P.VALID, F.lit(False))
+    return F.coalesce(out, F.lit(False))
+
+
 # Which lookup helper each column's rule reads.
 NEEDS = {
     "addr_pct_cd": PRECINCT_LISTED,

@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter import profile as P
-from blotter.functions.text import blank, is_int, parse_date, repair_midnight
+from blotter.functions.text import (
+    as_text, blank, is_repairable_time, parse_date, repair_midnight,
+)
 from blotter.operators.checks import (
     DETAIL_ENTRY, OFFENSE_ENTRY, Lookups, attach_entry, attach_precinct_listed,
-    coordinate_number, column_rule, time_rule,
+    coordinate_number, is_valid,
 )
 from blotter.operators.dictionary import learn_code_dictionary
 from blotter.schema import COLUMNS, TYPED_COLUMNS
@@ -81,11 +82,16 @@ def with_gate_inputs(records: DataFrame, lookups: Lookups, exact_dictionaries: b
 
 
 def gate_checks() -> list[tuple[str, Column]]:
-    """(gate name, passes) for each gate, over records carrying the gate inputs."""
-    checks = {c: column_rule(c) == P.VALID for c in CHECKED_GATES}
-    checks["dates_blank"] = ~(blank(F.col("cmplnt_fr_dt")) & blank(F.col("cmplnt_to_dt")))
+    """(gate name, passes) for each gate, over records carrying the gate inputs.
+
+    Every test is null-safe (a missing value never passes), so the gates can run on the raw
+    columns before null is read as ''.
+    """
+    checks = {c: is_valid(c) for c in CHECKED_GATES}
+    checks["dates_blank"] = F.coalesce(~(blank(F.col("cmplnt_fr_dt")) & blank(F.col("cmplnt_to_dt"))),
+                                       F.lit(False))
     for c in ("cmplnt_fr_tm", "cmplnt_to_tm"):
-        checks[c] = time_rule(repair_midnight(F.col(c))) == P.VALID
+        checks[c] = F.coalesce(is_repairable_time(F.col(c)), F.lit(False))
     checks["ofns_dictionary"] = F.col(OFFENSE_ENTRY).isNotNull()
     checks["pd_dictionary"] = F.col(DETAIL_ENTRY).isNotNull()
     return [(name, checks[name]) for name in GATE_NAMES]
@@ -100,7 +106,11 @@ def kept() -> Column:
 
 
 def cleaned_values() -> list[Column]:
-    """The 24 output columns of a kept record: repaired times and dictionary descriptions."""
+    """The 24 output columns of a kept record: repaired times and dictionary descriptions.
+
+    A gated column of a kept record passed its check, so it is never null; only the ungated
+    columns need null read as ''.
+    """
     out = []
     for c in COLUMNS:
         if c in ("cmplnt_fr_tm", "cmplnt_to_tm"):
@@ -109,13 +119,19 @@ def cleaned_values() -> list[Column]:
             out.append(F.col(OFFENSE_ENTRY).alias(c))
         elif c == "pd_desc":
             out.append(F.col(DETAIL_ENTRY).alias(c))
-        else:
+        elif c in CHECKED_GATES:
             out.append(F.col(c))
+        else:
+            out.append(as_text(c).alias(c))
     return out
 
 
 def clean_complaints(records: DataFrame, lookups: Lookups) -> DataFrame:
-    """The kept records, 24 text columns in source order."""
+    """The kept records, 24 text columns in source order.
+
+    ``records`` may be the raw table (nulls and header repeats included): a header row never
+    passes the gates and null is read as '' in the output.
+    """
     judged = with_gate_inputs(records, lookups, exact_dictionaries=False)
     return judged.where(kept()).select(*cleaned_values())
 
@@ -141,16 +157,27 @@ def clean_reconciliation(records: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def typed_value(name: str, source: str) -> Column:
+    """One typed column of a cleaned record.
+
+    Cleaned records passed their gates, so codes, precinct and coordinates are known to be
+    integers and numbers and parse with a plain cast; start and end dates were never gated and
+    keep the full date test.
+    """
     c = F.col(source)
-    if name in ("from_date", "to_date", "report_date"):
+    if name in ("from_date", "to_date"):
         return parse_date(c)
+    if name == "report_date":
+        return F.try_to_date(c, "M/d/yyyy")
     if name in ("offense_code", "detail_code", "precinct"):
-        return F.when(is_int(c), c.try_cast("int"))
+        return c.try_cast("int")
     if name in ("x_coord", "y_coord", "latitude", "longitude"):
-        return coordinate_number(c)
+        return F.replace(c, F.lit(","), F.lit("")).try_cast("double")
     return c
 
 
 def type_complaints(clean: DataFrame) -> DataFrame:
-    """The typed view of cleaned records: dates, integers and doubles parsed from the text."""
+    """The typed view of cleaned records: dates, integers and doubles parsed from the text.
+
+    Meant for records the cleaning job kept (see ``typed_value``).
+    """
     return clean.select(*[typed_value(n, s).cast(t).alias(n) for n, t, s in TYPED_COLUMNS])

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.checks import Lookups, housing_names
 from blotter.operators.cleaning import clean_complaints, cleaning_lookups, type_complaints
 from blotter.operators.dictionary import detail_code_dictionary, offense_code_dictionary
-from blotter.sources.tables import read_complaints, read_housing_list, read_precincts
+from blotter.schema import COLUMNS
+from blotter.sources.tables import (
+    complaint_records, read_complaints, read_housing_list, read_precincts, read_table,
+)
 
 
 def records(spark: SparkSession, data_dir: str, drop_headers: bool = True) -> DataFrame:
@@ -30,8 +33,9 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No header test is needed: a header row never passes the gates.
     """
-    recs = records(spark, data_dir, drop_headers=False)
-    return clean_complaints(recs, cleaning_lookups(recs, read_precincts(spark, data_dir)))
+    raw = read_table(spark, data_dir, "complaints").select(*COLUMNS)
+    recs = complaint_records(raw, drop_headers=False)
+    return clean_complaints(raw, cleaning_lookups(recs, read_precincts(spark, data_dir)))
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,18 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
         if base is None:
             base = result
         assert result == base
+
+
+def test_fast_gate_predicates_agree_with_the_labelled_rules(spark, odd):
+    from blotter.functions.text import is_repairable_time, is_time, repair_midnight
+    recs = inputs.records(spark, odd)
+    lookups = inputs.lookups_for(spark, odd, recs)
+    judged = C.judge(recs, lookups, COLUMNS)
+    raw = inputs.read_table(spark, odd, "complaints")
+    for column in K.CHECKED_GATES:
+        mismatch = judged.where(C.is_valid(column) != (F.col(C.reason_column(column)) == "VALID"))
+        assert mismatch.count() == 0, column
+    for column in C.TIME_COLUMNS:
+        fast = F.coalesce(is_repairable_time(F.col(column)), F.lit(False))
+        slow = F.coalesce(is_time(repair_midnight(F.coalesce(F.col(column), F.lit("")))), F.lit(False))
+        assert raw.where(fast != slow).count() == 0, column
