@@ -301,27 +301,51 @@ def attach_entry(records: DataFrame, code: str, dictionary: DataFrame, entry: st
             .join(lookup, "_ck", "left").drop("_ck"))
 
 
-def attach_lookups(records: DataFrame, lookups: Lookups, columns) -> DataFrame:
-    """Attach the lookup helpers that the rules of ``columns`` read."""
+def _attachers(lookups: Lookups, columns):
+    """The lookup joins the rules of ``columns`` need, in order."""
     needed = {NEEDS[c] for c in columns if c in NEEDS}
-    df = records
+    steps = []
     if PRECINCT_LISTED in needed:
-        df = attach_precinct_listed(df, lookups.precincts)
+        steps.append(lambda df: attach_precinct_listed(df, lookups.precincts))
     if HOUSING_LISTED in needed:
-        df = attach_housing_listed(df, lookups.housing)
+        steps.append(lambda df: attach_housing_listed(df, lookups.housing))
     if OFFENSE_ENTRY in needed:
-        df = attach_entry(df, "ky_cd", lookups.offense_dictionary, OFFENSE_ENTRY,
-                          lookups.max_broadcast_rows)
+        steps.append(lambda df: attach_entry(df, "ky_cd", lookups.offense_dictionary,
+                                             OFFENSE_ENTRY, lookups.max_broadcast_rows))
     if DETAIL_ENTRY in needed:
-        df = attach_entry(df, "pd_cd", lookups.detail_dictionary, DETAIL_ENTRY,
-                          lookups.max_broadcast_rows)
+        steps.append(lambda df: attach_entry(df, "pd_cd", lookups.detail_dictionary,
+                                             DETAIL_ENTRY, lookups.max_broadcast_rows))
+    return steps
+
+
+def attach_lookups(records: DataFrame, lookups: Lookups, columns) -> DataFrame:
+    """Attach the lookup helpers that the rules of ``columns`` read."""
+    df = records
+    for step in _attachers(lookups, columns):
+        df = step(df)
     return df
 
 
 def judge(records: DataFrame, lookups: Lookups, columns) -> DataFrame:
-    """The records with a ``<column>__reason`` label for each of ``columns``."""
-    df = attach_lookups(records, lookups, columns)
-    return df.select("*", *[column_rule(c).alias(reason_column(c)) for c in columns])
+    """The records with a ``<column>__reason`` label for each of ``columns``.
+
+    Labels that need no lookup are computed in groups between the lookup joins. Spark never
+    moves a computed projection below a join, so each group becomes its own small generated
+    method rather than one method holding every rule, which would be too large for the JIT
+    compiler and run interpreted.
+    """
+    columns = list(columns)
+    steps = _attachers(lookups or Lookups(), columns)
+    free = [c for c in columns if c not in NEEDS]
+    groups = [free[i::len(steps) + 1] for i in range(len(steps) + 1)]
+    df = records
+    for i, step in enumerate(steps):
+        df = df.select("*", *[column_rule(c).alias(reason_column(c)) for c in groups[i]])
+        df = step(df)
+    done = set(free) - set(groups[-1])
+    last = [c for c in columns if c not in done]
+    df = df.select("*", *[column_rule(c).alias(reason_column(c)) for c in last])
+    return df
 
 
 # ---------------------------------------------------------------------------------------------

@@ -7,8 +7,13 @@ run time. The UTC time zone keeps delivery timestamps stable.
 
 from __future__ import annotations
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Generated code for the 24 column rules can exceed HotSpot's 8000-byte limit for compiling a
+# method, which would leave the hottest loop interpreted. This flag lifts the limit.
+JIT_OPTION = "-XX:-DontCompileHugeMethods"
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +31,10 @@ def get_session(master: str | None = None, app_name: str = "blotter",
     if master:
         builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
+    for key in ("spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions"):
+        current = SparkConf().get(key, "")
+        if JIT_OPTION not in current:
+            settings[key] = f"{current} {JIT_OPTION}".strip()
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update({k.replace("__", "."): str(v) for k, v in conf.items()})

@@ -37,9 +37,25 @@ def complaint_records(raw: DataFrame, drop_headers: bool = True) -> DataFrame:
     return rows.select(*[as_text(c).alias(c) for c in COLUMNS])
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the session has cores over all of them.
+
+    A large input is already split across many tasks by the scan and passes through unchanged;
+    only an input arriving in very few splits (a single Parquet row group, say) is redistributed,
+    at the cost of shuffling that small input, so that the row-wise checks above it use every
+    core. Filters are still pushed below the redistribution by the optimizer; projections,
+    joins and aggregates above it run in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_complaints(spark: SparkSession, data_dir: str, drop_headers: bool = True) -> DataFrame:
-    """Complaint records from the ``complaints`` table."""
-    return complaint_records(read_table(spark, data_dir, "complaints"), drop_headers)
+    """Complaint records from the ``complaints`` table, spread over the cores when small."""
+    return complaint_records(spread_small_input(read_table(spark, data_dir, "complaints")),
+                             drop_headers)
 
 
 def read_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
