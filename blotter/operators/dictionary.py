@@ -61,6 +61,20 @@ def repair_descriptions(records: DataFrame, code: str, dictionary: DataFrame) ->
     return records.select("cmplnt_num", code).join(entries, code, "inner")
 
 
+def split_repair(records: DataFrame, code: str, desc: str, dictionary: DataFrame):
+    """Records whose code has an entry, split into those already carrying the entry's description
+    (valid) and those whose description is replaced (corrected): two ``cmplnt_num, code,
+    description`` frames whose union is ``repair_descriptions``."""
+    entries = checked_broadcast(dictionary.select(F.col("code").alias(code),
+                                                  F.col("description").alias("_entry")),
+                                materialize=True)
+    joined = records.select("cmplnt_num", code, desc).join(entries, code, "inner")
+    same = F.col(desc) == F.col("_entry")
+    valid = joined.where(same).select("cmplnt_num", code, F.col(desc).alias("description"))
+    corrected = joined.where(~same).select("cmplnt_num", code, F.col("_entry").alias("description"))
+    return valid, corrected
+
+
 def description_variant_summary(records: DataFrame) -> DataFrame:
     """How consistently each non-blank offense code is described.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.text import blank
+
 
 def count_by(df: DataFrame, *keys) -> DataFrame:
     """Rows per distinct key combination, as ``keys…, n``."""
@@ -41,3 +43,41 @@ def top_k_per_group(counts: DataFrame, group_cols, label_cols, k: int,
     w = Window.partitionBy(*group_cols).orderBy(*_order(label_cols, descending))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(*group_cols, F.col("rank").cast("int").alias("rank"), *label_cols, "n"))
+
+
+def project_keyed_column(df: DataFrame, column: str) -> DataFrame:
+    """The complaint key and one column, as ``cmplnt_num, value``."""
+    return df.select("cmplnt_num", F.col(column).alias("value"))
+
+
+def project_columns(df: DataFrame, columns) -> DataFrame:
+    """Several columns in the given order."""
+    return df.select(*columns)
+
+
+def filter_non_blank(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose value is not empty or only whitespace."""
+    return df.where(~blank(F.col(column)))
+
+
+def filter_group(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose value is one of ``values`` (listed boroughs, categories, ...)."""
+    return df.where(F.col(column).isin(list(values)))
+
+
+def join_keyed_columns(frames) -> DataFrame:
+    """Inner equi-join of keyed projections on the complaint key.
+
+    A key repeated in several inputs multiplies, as an inner join does; the cleaning job judges
+    each record on its own instead and needs no such join.
+    """
+    frames = list(frames)
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.join(other, "cmplnt_num", "inner")
+    return out
+
+
+def union_valid_corrected(valid: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Bag union of untouched and repaired rows (repeats kept), matched by column name."""
+    return valid.unionByName(corrected)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import checks as C
 from blotter.operators import dictionary as D
 from blotter.operators import quality as Q
+from blotter.operators.relational import union_valid_corrected as union_valid_corrected_rows
 from blotter.plans.inputs import lookups_for, records
 from blotter.plans import reference_sql as S
 from blotter.schema import COLUMNS
@@ -145,6 +146,13 @@ def repair_detail_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.repair_descriptions(recs, "pd_cd", D.detail_code_dictionary(recs))
 
 
+def union_valid_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offense descriptions: records already correct plus repaired records, as one bag."""
+    recs = records(spark, data_dir)
+    valid, corrected = D.split_repair(recs, "ky_cd", "ofns_desc", D.offense_code_dictionary(recs))
+    return union_valid_corrected_rows(valid, corrected)
+
+
 def description_variant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variant count and commonest-description share per offense code."""
     return D.description_variant_summary(records(spark, data_dir))
@@ -191,6 +199,7 @@ JOBS = [
     "repair_midnight_times",
     "repair_offense_descriptions",
     "top_invalid_values",
+    "union_valid_corrected",
     "validity_counts",
 ]
 
@@ -289,6 +298,8 @@ REPAIR_DETAIL_DESCRIPTIONS_SQL = (
     f"WITH {S.RECORDS_CTE}, {S.DETAIL_DICTIONARY_CTE} SELECT r.cmplnt_num, r.pd_cd, d.description "
     "FROM records r JOIN detail_dictionary d ON d.code = r.pd_cd")
 
+UNION_VALID_CORRECTED_SQL = REPAIR_OFFENSE_DESCRIPTIONS_SQL
+
 DESCRIPTION_VARIANT_SUMMARY_SQL = S.with_records(
     "SELECT ky_cd, sum(n) AS n_rows, sum(n) FILTER (WHERE is_blank) AS n_blank_raw, "
     "count(*) FILTER (WHERE NOT is_blank) AS n_variants, "
