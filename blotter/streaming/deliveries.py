@@ -20,6 +20,7 @@ Together with the query's checkpoint this makes a restart neither lose nor repea
 
 from __future__ import annotations
 
+import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -85,16 +86,22 @@ def stream_lookups(records: DataFrame, precincts: DataFrame) -> Lookups:
                    detail_dictionary=stored(detail_code_dictionary(records)))
 
 
-def _latest_counts(spark: SparkSession, counts_dir: str, before: int) -> DataFrame:
+def _count_versions(spark: SparkSession, counts_dir: str) -> list[int]:
+    """Batch ids with a written counts version, from the folder listing (no data is read)."""
     try:
-        versions = spark.read.parquet(counts_dir)
+        files = spark.read.parquet(counts_dir).inputFiles()
     except Exception:
+        return []
+    found = (re.search(r"/v=(\d+)/", f) for f in files)
+    return sorted({int(m.group(1)) for m in found if m})
+
+
+def _latest_counts(spark: SparkSession, counts_dir: str, before: int) -> DataFrame:
+    """The counts version of the latest batch before ``before`` (empty when there is none)."""
+    older = [v for v in _count_versions(spark, counts_dir) if v < before]
+    if not older:
         return spark.createDataFrame([], COUNT_SCHEMA)
-    older = versions.where(F.col("v") < before)
-    latest = older.agg(F.max("v")).collect()[0][0]
-    if latest is None:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return older.where(F.col("v") == latest).select("borough", "year", "n")
+    return spark.read.schema(COUNT_SCHEMA).parquet(f"{counts_dir}/v={older[-1]}")
 
 
 def process_batch(batch: DataFrame, batch_id: int, lookups: Lookups, out: str) -> None:
