@@ -107,7 +107,29 @@ TEMPERATURE_REGRESSION_SQL = S.with_typed(
     "SELECT slope, my - slope * mx AS intercept, n_points FROM (SELECT CASE WHEN var_samp(temp_f) = 0 "
     "THEN NULL ELSE covar_samp(temp_f, n) / var_samp(temp_f) END AS slope, avg(temp_f) AS mx, avg(n) AS my, "
     f"count(*) AS n_points FROM ({_MONTHLY}))")
-POINT_DENSITY_GRID_SQL = S.with_typed(
-    "SELECT borough, CAST(floor(round(latitude * 1000000) / 10000) AS BIGINT) AS lat_cell, "
-    "CAST(floor(round(longitude * 1000000) / 10000) AS BIGINT) AS lon_cell, count(*) AS n FROM typed "
-    "WHERE latitude BETWEEN 40.49 AND 40.93 AND longitude BETWEEN -74.28 AND -73.69 GROUP BY ALL")
+_GRID = ("SELECT borough, CAST(floor(round(latitude * 1000000) / 10000) AS BIGINT) AS lat_cell, "
+         "CAST(floor(round(longitude * 1000000) / 10000) AS BIGINT) AS lon_cell, count(*) AS n FROM typed "
+         "WHERE latitude BETWEEN 40.49 AND 40.93 AND longitude BETWEEN -74.28 AND -73.69 GROUP BY ALL")
+POINT_DENSITY_GRID_SQL = S.with_typed(_GRID)
+
+_DENSE = (
+    "SELECT g.borough, g.lat_cell, g.lon_cell, g.n FROM grid g JOIN (SELECT borough, sum(n) AS total "
+    "FROM grid GROUP BY borough) t ON t.borough = g.borough WHERE g.n * 200 >= t.total")
+HOTSPOT_CELLS_SQL = (
+    "WITH RECURSIVE " + ", ".join(S.BASE_CTES + [S.CLEANED_CTE, S.TYPED_CTE])
+    + ", grid AS (" + _GRID + "), dense AS (" + _DENSE + "), edges AS (SELECT a.borough, a.lat_cell AS a_lat, a.lon_cell AS a_lon, "
+    "b.lat_cell AS b_lat, b.lon_cell AS b_lon FROM dense a JOIN dense b ON a.borough = b.borough "
+    "AND abs(a.lat_cell - b.lat_cell) <= 1 AND abs(a.lon_cell - b.lon_cell) <= 1), "
+    "reach(borough, a_lat, a_lon, b_lat, b_lon) AS (SELECT * FROM edges UNION "
+    "SELECT r.borough, r.a_lat, r.a_lon, e.b_lat, e.b_lon FROM reach r JOIN edges e "
+    "ON e.borough = r.borough AND e.a_lat = r.b_lat AND e.a_lon = r.b_lon), "
+    "roots AS (SELECT borough, a_lat, a_lon, min(b_lat) AS root_lat FROM reach GROUP BY ALL), "
+    "root_cells AS (SELECT r.borough, r.a_lat, r.a_lon, r.root_lat, min(x.b_lon) AS root_lon FROM roots r "
+    "JOIN reach x ON x.borough = r.borough AND x.a_lat = r.a_lat AND x.a_lon = r.a_lon "
+    "AND x.b_lat = r.root_lat GROUP BY ALL), "
+    "members AS (SELECT x.borough, x.a_lat, x.a_lon, sum(d.n) AS hotspot_n FROM reach x JOIN dense d "
+    "ON d.borough = x.borough AND d.lat_cell = x.b_lat AND d.lon_cell = x.b_lon GROUP BY ALL) "
+    "SELECT d.borough, d.lat_cell, d.lon_cell, d.n, c.root_lat AS hotspot_lat_cell, "
+    "c.root_lon AS hotspot_lon_cell, m.hotspot_n FROM dense d JOIN root_cells c ON c.borough = d.borough "
+    "AND c.a_lat = d.lat_cell AND c.a_lon = d.lon_cell JOIN members m ON m.borough = d.borough "
+    "AND m.a_lat = d.lat_cell AND m.a_lon = d.lon_cell")
