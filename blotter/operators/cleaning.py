@@ -19,7 +19,7 @@ from blotter.functions.text import (
 )
 from blotter.operators.checks import (
     DETAIL_ENTRY, OFFENSE_ENTRY, Lookups, attach_entry, attach_precinct_listed,
-    coordinate_number, is_valid,
+    is_valid,
 )
 from blotter.operators.dictionary import learn_code_dictionary
 from blotter.schema import COLUMNS, TYPED_COLUMNS

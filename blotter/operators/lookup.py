@@ -56,7 +56,3 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     n = lookup.count()
     return F.broadcast(lookup) if n <= max_rows else lookup
 
-
-def bounded_broadcast(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup whose size has a proven bound, stated by the caller."""
-    return F.broadcast(lookup)

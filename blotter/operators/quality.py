@@ -54,32 +54,10 @@ def invalid_value_counts(judged: DataFrame, columns=COLUMNS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def cell_outcome_counts(judged: DataFrame, columns=COLUMNS) -> DataFrame:
-    """Every cell counted once: invalid cells per (column, value, reason), valid cells per column.
-
-    Valid cells carry a null value, so map-side combining folds them into one row per column in
-    every task; only distinct rejected values cross the shuffle. Both the validity totals and the
-    rejected-value counts come from this one aggregate, so the records are judged once.
-    """
-    cells = F.array(*[F.struct(
-        F.lit(c).alias("column_name"),
-        F.when(F.col(reason_column(c)) != P.VALID, F.col(c)).alias("value"),
-        F.col(reason_column(c)).alias("reason")) for c in columns])
-    return (judged.select(F.inline(cells)).groupBy("column_name", "value", "reason")
-            .agg(F.count(F.lit(1)).alias("n")))
 
 
-def validity_from_cells(cell_counts: DataFrame) -> DataFrame:
-    """``column_name, n_valid, n_invalid`` from ``cell_outcome_counts``."""
-    ok = F.col("reason") == P.VALID
-    return cell_counts.groupBy("column_name").agg(
-        F.sum(F.when(ok, F.col("n")).otherwise(0)).cast("bigint").alias("n_valid"),
-        F.sum(F.when(~ok, F.col("n")).otherwise(0)).cast("bigint").alias("n_invalid"))
 
 
-def invalid_from_cells(cell_counts: DataFrame) -> DataFrame:
-    """``column_name, value, reason, n`` of the rejected values, from ``cell_outcome_counts``."""
-    return cell_counts.where(F.col("reason") != P.VALID)
 
 
 def top_invalid_values(value_counts: DataFrame) -> DataFrame:

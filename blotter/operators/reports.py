@@ -52,8 +52,6 @@ def count_by_daypart(typed: DataFrame) -> DataFrame:
     return count_by(typed, daypart(hour_of(F.col("from_time"))).alias("daypart"))
 
 
-def count_by_column(typed: DataFrame, column: str) -> DataFrame:
-    return count_by(typed, column)
 
 
 def count_by_status(typed: DataFrame) -> DataFrame:
