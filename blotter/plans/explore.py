@@ -65,10 +65,16 @@ def law_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.law_category_model(typed(spark, data_dir))
 
 
+def law_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the law-category classifier beside the majority-class baseline."""
+    return M.law_category_accuracy(M.law_category_model(typed(spark, data_dir)))
+
+
 # The jobs this module offers.
 JOBS = [
     "hotspot_cells",
     "hotspot_clusters",
+    "law_category_metrics",
     "law_category_model",
     "monthly_count_forecast",
     "borough_poverty_counts",
