@@ -69,17 +69,21 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def delivery_audit(lines: DataFrame) -> DataFrame:
-    """Per delivery file: lines, headers, blanks, malformed lines, records and arrival times."""
-    kind = F.col("kind")
-    counts = with_line_kind(lines).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(kind == "header").alias("header_lines"),
-        F.count_if(kind == "blank").alias("blank_lines"),
-        F.count_if(kind == "malformed").alias("malformed_lines"),
-        F.count_if(kind == "record").alias("records"),
-        F.min("received_at").alias("first_received"),
+    """Per delivery file: lines, headers, blanks, malformed lines, records and arrival times.
+
+    Lines are first counted per (file, kind), so each line's kind is worked out once; the per-file
+    row is then assembled from those few counts.
+    """
+    by_kind = with_line_kind(lines).groupBy("file_name", "kind").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
-    return counts.select(
-        "file_name", "lines", *[F.col(c).cast("bigint").alias(c) for c in
-                                ("header_lines", "blank_lines", "malformed_lines", "records")],
-        F.col("header_lines").cast("bigint").alias("deliveries"), "first_received", "last_received")
+
+    def of(kind: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).cast("bigint")
+
+    return by_kind.groupBy("file_name").agg(
+        F.sum("n").cast("bigint").alias("lines"), of("header").alias("header_lines"),
+        of("blank").alias("blank_lines"), of("malformed").alias("malformed_lines"),
+        of("record").alias("records"), of("header").alias("deliveries"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"))
