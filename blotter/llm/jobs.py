@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact, mixing
+from blotter.llm import exact, mixing, packing
 from blotter.sources.tables import read_table
 
 
@@ -20,3 +22,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    """The vocabulary file used for packing, in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
