@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact, mixing, packing
+from blotter.llm import exact, mixing, packing, quality
 from blotter.sources.tables import read_table
 
 
@@ -32,3 +32,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_file() -> str:
     """The vocabulary file used for packing, in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics and verdict of every document, by rules and trees fitted on the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
+    return quality.judge(docs, model, keep=["doc_id"]).select("row.doc_id", *quality.COUNTS, "base_failed",
+                                                              "probability", "kept")

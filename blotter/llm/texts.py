@@ -76,7 +76,13 @@ class Slice:
         return Slice(self.first, _LOWER[self.data], self.offsets)
 
     def words(self) -> Words:
-        inside = ~_SEPARATOR[self.data]
+        return self._runs(~_SEPARATOR[self.data])
+
+    def lines(self) -> Words:
+        """The texts cut at line feeds; empty lines are left out."""
+        return self._runs(self.data != 0x0A)
+
+    def _runs(self, inside: np.ndarray) -> Words:
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         edges = self.offsets[:-1]
@@ -87,10 +93,10 @@ class Slice:
             none = np.zeros(0, dtype=np.int64)
             return Words(none, none, none, none.astype(np.uint64))
         at = np.flatnonzero(inside)
-        first = np.searchsorted(at, start)
+        number = np.cumsum(begins)[at] - 1
+        first = np.flatnonzero(begins[at])
         length = np.diff(np.append(first, len(at)))
-        place = np.arange(len(at)) - np.repeat(first, length)
-        value = _BYTE_VALUE[self.data[at]] * powers(int(length.max()))[place]
+        value = _BYTE_VALUE[self.data[at]] * powers(int(length.max()))[at - start[number]]
         text = np.searchsorted(self.offsets, start, side="right") - 1
         return Words(start, start + length, text, mix(np.add.reduceat(value, first)))
 
