@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact, mixing, packing, quality
+from blotter.llm import exact, licenses, mixing, packing, quality
 from blotter.sources.tables import read_table
 
 
@@ -40,3 +40,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
     return quality.judge(docs, model, keep=["doc_id"]).select("row.doc_id", *quality.COUNTS, "base_failed",
                                                               "probability", "kept")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document, with the places of the base phrases."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.select("row.doc_id", *found.columns[1:])
