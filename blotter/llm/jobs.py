@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact, licenses, mixing, packing, quality
+from blotter.llm import exact, licenses, mixing, packing, quality, toxicity
 from blotter.sources.tables import read_table
 
 
@@ -46,3 +46,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in every document, with the places of the base phrases."""
     found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
     return found.select("row.doc_id", *found.columns[1:])
+
+
+def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
+    graded = toxicity.grade_toxicity(docs, model, keep=["doc_id"])
+    return graded.select("row.doc_id", "severity", "grade", "toxic")

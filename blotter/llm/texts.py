@@ -76,13 +76,14 @@ class Slice:
         return Slice(self.first, _LOWER[self.data], self.offsets)
 
     def words(self) -> Words:
-        return self._runs(~_SEPARATOR[self.data])
+        return self.runs(~_SEPARATOR[self.data])
 
     def lines(self) -> Words:
         """The texts cut at line feeds; empty lines are left out."""
-        return self._runs(self.data != 0x0A)
+        return self.runs(self.data != 0x0A)
 
-    def _runs(self, inside: np.ndarray) -> Words:
+    def runs(self, inside: np.ndarray) -> Words:
+        """Unbroken runs of bytes marked in ``inside``; none crosses from one text into the next."""
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         edges = self.offsets[:-1]
