@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact, licenses, mixing, packing, quality, toxicity
+from blotter.llm import exact, html, licenses, mixing, packing, quality, toxicity
 from blotter.sources.tables import read_table
 
 
@@ -54,3 +54,9 @@ def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     graded = toxicity.grade_toxicity(docs, model, keep=["doc_id"])
     return graded.select("row.doc_id", "severity", "grade", "toxic")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html.extract_text(read_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return found.select("row.page_id", "row.url", "text", "n_chars")
