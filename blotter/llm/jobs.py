@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact, html, licenses, mixing, packing, quality, toxicity
+from blotter.llm import exact, html, licenses, mixing, near, packing, quality, toxicity
 from blotter.sources.tables import read_table
 
 
@@ -60,3 +60,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = html.extract_text(read_table(spark, data_dir, "pages"), keep=["page_id", "url"])
     return found.select("row.page_id", "row.url", "text", "n_chars")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return near.near_duplicates(read_table(spark, data_dir, "documents"), k=4)
