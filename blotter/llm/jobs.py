@@ -20,7 +20,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
-    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
 
 

@@ -56,9 +56,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                     .alias("target")))
 
 
-def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
-    """``row`` (the whole input row) with its source, size, shuffle hash and block."""
-    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+def _shuffled(docs: DataFrame, seed: int, keep: list[str]) -> DataFrame:
+    """``row`` (columns ``keep``) with its source, size, shuffle hash and block."""
+    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
                         F.col("doc_id").alias("id"), "source", word_count("text").alias("size"))
             .withColumn("turn", F.xxhash64(F.lit(seed), "id", "size"))
             .withColumn("block", F.pmod("turn", F.lit(BLOCKS)).cast("int")))
@@ -81,16 +81,16 @@ def _key(source: str) -> F.Column:
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                 budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS,
-                seed: int = 17) -> DataFrame:
-    """Every input row as struct ``row`` with ``size, source_size, target, copies, taken``.
+                seed: int = 17, keep: list[str] | None = None) -> DataFrame:
+    """Every input row as struct ``row`` (columns ``keep``, all by default) with
+    ``size, source_size, target, copies, taken``.
 
     ``copies`` says how often the mix takes the row (0 to ``max_epochs``) and ``taken`` how many
     words that makes. Needs columns ``doc_id, text, source``; others pass through in ``row``. A
     null text has no words, a null source is a source of its own, a row without words is taken 0
     times, and repeated rows count each for itself. The same rows always give the same mix.
     """
-    narrow = docs.select("doc_id", "text", "source")
-    sized = stored(_shuffled(narrow, seed).select("id", "source", "size", "turn", "block"))
+    sized = stored(_shuffled(docs, seed, ["doc_id"]).select("id", "source", "size", "turn", "block"))
     per_block = sized.groupBy("source", "block").agg(F.sum("size").alias("words"))
     targets = source_targets(per_block.groupBy("source").agg(F.sum("words").alias("source_size")),
                              weights, budget_share, max_epochs)
@@ -105,7 +105,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     end = _cut(_finish_times(sized, blocks), max_epochs)
     copies = sum((F.when(_finish(epoch) <= F.lit(end), 1).otherwise(0) for epoch in range(max_epochs)),
                  F.lit(0))
-    return (_finish_times(_shuffled(docs, seed), blocks)
+    return (_finish_times(_shuffled(docs, seed, keep or docs.columns), blocks)
             .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
             .select("row", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))

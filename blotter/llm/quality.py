@@ -159,3 +159,8 @@ def judge(docs: DataFrame, model: trees.Trees, least: float = LEAST_PROBABILITY,
         schema = schema.add(c, LongType())
     schema = schema.add("base_failed", BooleanType()).add("probability", DoubleType()).add("kept", BooleanType())
     return rows.mapInArrow(_score(model, least), schema)
+
+
+def good_documents(docs: DataFrame, model: trees.Trees) -> DataFrame:
+    """The input's rows and columns without the documents that ``judge`` rejects."""
+    return judge(docs, model).where("kept").select("row.*")
