@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact, html, licenses, mixing, near, packing, quality, toxicity
+from blotter.llm import exact, html, licenses, mixing, near, packing, quality, repeats, substrings, toxicity
 from blotter.sources.tables import read_table
 
 
@@ -65,3 +65,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near.near_duplicates(read_table(spark, data_dir, "documents"), k=4)
+
+
+def earlier_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 13-word passages that an earlier one has."""
+    left = substrings.without_earlier_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", F.col("n_symbols").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 400-byte strings that stand anywhere else."""
+    left = repeats.without_repeated_strings(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))

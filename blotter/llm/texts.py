@@ -49,6 +49,22 @@ def powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+class RunHashes:
+    """Hashes of any run of symbols in a sequence, from the hashes of the symbols."""
+
+    def __init__(self, symbols: np.ndarray):
+        n = len(symbols)
+        self.sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(symbols * powers(n), out=self.sums[1:])
+        self.shift = np.full(n + 1, pow(int(_BASE), -1, 1 << 64), dtype=np.uint64)
+        self.shift[0] = 1
+        np.multiply.accumulate(self.shift, out=self.shift)
+
+    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        """Hash of the run from each ``start`` to its ``end``, wherever it stands."""
+        return mix((self.sums[end] - self.sums[start]) * self.shift[start])
+
+
 @dataclass
 class Words:
     """The words of a slice of texts: byte range, text number and 64-bit hash of each."""
@@ -75,6 +91,11 @@ class Slice:
         """The same texts with A-Z, and nothing else, in lower case."""
         return Slice(self.first, _LOWER[self.data], self.offsets)
 
+    def bytes(self) -> Words:
+        """Every byte as a word of its own."""
+        at = np.arange(len(self.data))
+        return Words(at, at + 1, np.repeat(np.arange(self.n), np.diff(self.offsets)), _BYTE_VALUE[self.data])
+
     def words(self) -> Words:
         return self.runs(~_SEPARATOR[self.data])
 
