@@ -44,9 +44,9 @@ NAMES = (
     ("gpl-3.0", "general", "(?:gnu )?general public licen[cs]e(?: version| v)? (?:3|v3)(?: 0)?"),
     ("gpl", "gnu", "gnu general public licen[cs]e"),
     ("gfdl", "documentation", "(?:gnu )?free documentation licen[cs]e(?: version 1 [123])?"),
-    ("bsd-2-clause", "bsd", "(?:2|two) clause bsd(?: licen[cs]e)?"),
-    ("bsd-3-clause", "bsd", "(?:3|three) clause bsd(?: licen[cs]e)?"),
-    ("bsd-4-clause", "bsd", "(?:4|four) clause bsd(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", "(?:(?:2|two) clause bsd|bsd (?:2|two) clause)(?: licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", "(?:(?:3|three) clause bsd|bsd (?:3|three) clause)(?: licen[cs]e)?"),
+    ("bsd-4-clause", "bsd", "(?:(?:4|four) clause bsd|bsd (?:4|four) clause)(?: licen[cs]e)?"),
     ("bsd-2-clause", "freebsd", "freebsd licen[cs]e"),
     ("bsd", "bsd", "bsd(?: style)? licen[cs]e"),
     ("isc", "isc", "isc licen[cs]e"),
