@@ -89,7 +89,7 @@ NAMES = (
     ("cc-by-sa", "sa", "cc by sa(?: [234] [05])?"),
     ("cc-by", "cc", "cc by(?: [234] [05])?"),
     ("cc-by-nc-nd", "noderivatives", "creative commons attribution non ?commercial noderivatives"),
-    ("cc-by-nc-sa", "sharealike", "creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc-sa", "creative", "creative commons attribution non ?commercial share ?alike"),
     ("cc-by-nc", "creative", "creative commons attribution non ?commercial"),
     ("cc-by-sa", "creative", "creative commons attribution share ?alike"),
     ("cc-by", "creative", "creative commons attribution"),
