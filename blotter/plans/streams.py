@@ -29,6 +29,11 @@ def stream_borough_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.borough_year_counts(spark, _run(spark, data_dir))
 
 
+def rejected_complaint_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record that the stream drops, with its line and the gates it fails."""
+    return D.rejected_deliveries(spark, _run(spark, data_dir))
+
+
 def upsert_delivered_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned complaints with delivered new and revised records merged in by key."""
     updates = D.cleaned_deliveries(spark, _run(spark, data_dir))
@@ -37,6 +42,7 @@ def upsert_delivered_complaints(spark: SparkSession, data_dir: str) -> DataFrame
 
 # The jobs this module offers.
 JOBS = [
+    "rejected_complaint_lines",
     "stream_borough_year_counts",
     "stream_clean_deliveries",
     "upsert_delivered_complaints",
@@ -63,6 +69,12 @@ STREAM_BOROUGH_YEAR_COUNTS_SQL = (
     _STREAM_CTES + f"SELECT boro_nm AS borough, CAST(year({S.parse_date('rpt_dt')}) AS INTEGER) AS year, "
     "count(*) AS n FROM stream_clean GROUP BY ALL")
 
+REJECTED_COMPLAINT_LINES_SQL = (
+    _STREAM_CTES + "SELECT j.line_no, j.file_name, j.received_at, j.cmplnt_num, list_filter(["
+    + ", ".join(f"CASE WHEN NOT coalesce({ok}, false) THEN '{name}' END" for name, ok in S.gate_sql())
+    + "], lambda x: x IS NOT NULL) AS failed, l.line FROM djudged j JOIN complaint_lines l ON l.line_no = j.line_no "
+    f"WHERE NOT ({S.KEPT})")
+
 UPSERT_DELIVERED_COMPLAINTS_SQL = (
     _STREAM_CTES + ", " + S.JUDGED_CTE + ", " + S.CLEANED_CTE
     + f", upd AS (SELECT * FROM stream_clean WHERE NOT ({S.blank('cmplnt_num')}) QUALIFY row_number() "

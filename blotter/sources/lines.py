@@ -47,12 +47,13 @@ def with_line_kind(lines: DataFrame) -> DataFrame:
     return lines.withColumn("kind", line_kind(F.col("line")))
 
 
-def parse_records(classified: DataFrame) -> DataFrame:
-    """Record lines as ``line_no, file_name, received_at`` plus the 24 complaint columns."""
+def parse_records(classified: DataFrame, *extra: str) -> DataFrame:
+    """Record lines as ``line_no, file_name, received_at``, columns ``extra`` and the 24 complaint
+    columns."""
     fields = F.col("_fields")
     parsed = (classified.where(F.col("kind") == "record")
-              .select("line_no", "file_name", "received_at", split_fields(F.col("line")).alias("_fields")))
-    return parsed.select("line_no", "file_name", "received_at",
+              .select("line_no", "file_name", "received_at", *extra, split_fields(F.col("line")).alias("_fields")))
+    return parsed.select("line_no", "file_name", "received_at", *extra,
                          *[F.coalesce(F.get(fields, i), F.lit("")).alias(c)
                            for i, c in enumerate(COLUMNS)])
 

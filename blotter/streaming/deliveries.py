@@ -1,16 +1,20 @@
 """Streaming ingest of delivered complaint lines.
 
-Lines are read as a stream of Parquet files. Each distinct (file name, line text) is passed on
-once, at its first arrival: the smallest line number among its copies. That choice lives in
-Spark's fault-tolerant state store (``applyInPandasWithState`` keyed by file and line), so a file
-delivered again, however late, is ignored; no line is ever dropped for arriving late.
+Lines are read as a stream of Parquet files. A line delivered again counts once, under the smallest
+line number among its copies, in whatever order they arrive. The choice lives in Spark's
+fault-tolerant state store as a running minimum per file and line hash; headers and blank lines
+never reach it, and no line is dropped for lateness.
 
-Each micro-batch is then parsed and judged exactly as the cleaning job judges a complaint record,
-with the code dictionaries learned from the complaints table. The batch writes, each to a folder
-named by its batch id (so a replayed batch overwrites its own output and nothing else):
+A copy that arrives later makes the minimum known again, perhaps with a smaller number. Every batch
+therefore writes what it learned under the line's key, and readers take the smallest number per
+key. Counts only take in lines that were new to the store.
+
+Each micro-batch is parsed and judged exactly as the cleaning job judges a complaint record, with
+the code dictionaries learned from the complaints table. The batch writes, each to a folder named by
+its batch id (so a replayed batch overwrites its own output and nothing else):
 
 * ``clean/``       kept records with their line number, file and arrival time;
-* ``rejected/``    records that fail a gate, with the gates they fail;
+* ``rejected/``    records that fail a gate, with the gates they fail and the line as delivered;
 * ``malformed/``   lines that are not valid CSV;
 * ``counts/``      the running complaints per borough and report year, one full version per batch,
                    merged from the previous version and the batch's own counts.
@@ -20,16 +24,11 @@ Together with the query's checkpoint this makes a restart neither lose nor repea
 
 from __future__ import annotations
 
-import re
-import sys
 import uuid
-from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.text import parse_date
 from blotter.operators.checks import Lookups
@@ -38,10 +37,6 @@ from blotter.operators.lookup import ensure_checkpoint_dir, stored
 from blotter.schema import COLUMNS
 from blotter.sources.lines import parse_records, with_line_kind
 
-# Python workers receive this module's functions by value, so they run whether or not the
-# package is installed where the workers start.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LINE_SCHEMA = "line_no bigint, received_at timestamp, file_name string, line string"
 COUNT_SCHEMA = "borough string, year int, n bigint"
 
@@ -55,27 +50,19 @@ def line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Emit the copy with the smallest line number the first time a line is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[[pdf["line_no"].idxmin()]]
-        if best is None or row["line_no"].iloc[0] < best["line_no"].iloc[0]:
-            best = row
-    if best is not None:
-        state.update((int(best["line_no"].iloc[0]),))
-        yield best[["line_no", "received_at", "file_name", "line"]]
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The stream of record and malformed lines, each with the smallest line number so far.
 
-
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """The stream of lines with every redelivered copy removed."""
-    return lines.groupBy("file_name", "line").applyInPandasWithState(
-        _first_arrival, LINE_SCHEMA, "first_line_no bigint", "append",
-        GroupStateTimeout.NoTimeout)
+    ``line_key`` names the line within its file. ``is_new`` tells the first batch with the line from
+    later ones that bring a copy: every batch has a time of its own, which a replay keeps.
+    """
+    time = F.current_timestamp()
+    return (with_line_kind(lines).where(F.col("kind").isin("record", "malformed"))
+            .withColumn("batch_time", time)
+            .groupBy("file_name", F.sha2("line", 256).alias("line_key"))
+            .agg(F.min(F.struct("line_no", "received_at", "line", "kind")).alias("first"),
+                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .select("file_name", "line_key", "is_new", "first.*"))
 
 
 def stream_lookups(records: DataFrame, precincts: DataFrame) -> Lookups:
@@ -86,43 +73,45 @@ def stream_lookups(records: DataFrame, precincts: DataFrame) -> Lookups:
                    detail_dictionary=stored(detail_code_dictionary(records)))
 
 
-def _count_versions(spark: SparkSession, counts_dir: str) -> list[int]:
-    """Batch ids with a written counts version, from the folder listing (no data is read)."""
-    try:
-        files = spark.read.parquet(counts_dir).inputFiles()
-    except Exception:
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers at the end of the subfolders of ``folder`` named ``name=number``.
+
+    A folder that doesn't exist yet has none. Any other failure to list it is an error.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
         return []
-    found = (re.search(r"/v=(\d+)/", f) for f in files)
-    return sorted({int(m.group(1)) for m in found if m})
+    names = (status.getPath().getName().partition("=") for status in files.listStatus(path))
+    return sorted(int(number) for _, _, number in names if number.isdigit())
 
 
-def _latest_counts(spark: SparkSession, counts_dir: str, before: int) -> DataFrame:
-    """The counts version of the latest batch before ``before`` (empty when there is none)."""
-    older = [v for v in _count_versions(spark, counts_dir) if v < before]
+def _latest_counts(spark: SparkSession, counts_dir: str, before: int | None = None) -> DataFrame:
+    """The latest counts version, or that of the latest batch before ``before``; empty if there is
+    none."""
+    older = [v for v in _versions(spark, counts_dir) if before is None or v < before]
     if not older:
         return spark.createDataFrame([], COUNT_SCHEMA)
     return spark.read.schema(COUNT_SCHEMA).parquet(f"{counts_dir}/v={older[-1]}")
 
 
 def process_batch(batch: DataFrame, batch_id: int, lookups: Lookups, out: str) -> None:
-    """Parse, judge and write one micro-batch of first-arrival lines (idempotent per batch id)."""
+    """Parse, judge and write one micro-batch of first copies (idempotent per batch id)."""
     spark = batch.sparkSession
-    classified = with_line_kind(batch)
     part = f"batch={batch_id}"
-    (classified.where(F.col("kind") == "malformed")
-     .select("line_no", "file_name", "received_at", "line")
+    about = ["line_no", "file_name", "received_at", "line_key"]
+    # Stored once: every output below would otherwise run the stateful step again.
+    batch = stored(batch)
+    (batch.where(F.col("kind") == "malformed").select(*about, "line")
      .write.mode("overwrite").parquet(f"{out}/malformed/{part}"))
-    records = parse_records(classified)
-    judged = stored(with_gate_inputs(records, lookups, exact_dictionaries=True))
-    meta = ["line_no", "file_name", "received_at"]
-    clean = judged.where(kept()).select(*meta, *cleaned_values())
-    clean.write.mode("overwrite").parquet(f"{out}/clean/{part}")
+    judged = stored(with_gate_inputs(parse_records(batch, "line_key", "is_new", "line"), lookups,
+                                     exact_dictionaries=True))
+    clean = judged.where(kept()).select(*about, "is_new", *cleaned_values())
+    clean.drop("is_new").write.mode("overwrite").parquet(f"{out}/clean/{part}")
     failed = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in gate_checks()]))
-    (judged.where(~kept())
-     .select(*meta, "cmplnt_num", failed.alias("failed"),
-             F.array(*[F.col(c) for c in COLUMNS]).alias("raw_values"))
+    (judged.where(~kept()).select(*about, "cmplnt_num", failed.alias("failed"), "line")
      .write.mode("overwrite").parquet(f"{out}/rejected/{part}"))
-    batch_counts = (spark.read.parquet(f"{out}/clean/{part}")
+    batch_counts = (clean.where("is_new")
                     .groupBy(F.col("boro_nm").alias("borough"),
                              F.year(parse_date(F.col("rpt_dt"))).alias("year"))
                     .agg(F.count(F.lit(1)).alias("n")))
@@ -134,8 +123,8 @@ def process_batch(batch: DataFrame, batch_id: int, lookups: Lookups, out: str) -
 def start_clean_deliveries(lines: DataFrame, lookups: Lookups, out: str, checkpoint: str,
                            trigger: dict | None = None):
     """Start the ingest query; returns the StreamingQuery."""
-    writer = (first_arrivals(lines).writeStream
-              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, lookups, out))
+    writer = (first_copies(lines).writeStream.outputMode("update")
+              .foreachBatch(partial(process_batch, lookups=lookups, out=out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -154,16 +143,28 @@ def run_to_completion(spark: SparkSession, lines_folder: str, file_glob: str, re
     return out
 
 
+def _by_line(spark: SparkSession, folder: str, schema: str, columns: list[str]) -> DataFrame:
+    """What the batches wrote to ``folder``, each line once under its smallest number."""
+    whole = f"line_no bigint, file_name string, received_at timestamp, line_key string, {schema}"
+    if not _versions(spark, folder):
+        return spark.createDataFrame([], whole).drop("line_key").select(*columns)
+    rest = [c for c in columns if c != "file_name"]
+    return (spark.read.schema(whole).parquet(folder).groupBy("file_name", "line_key")
+            .agg(F.min_by(F.struct(*rest), "line_no").alias("first")).select("file_name", "first.*").select(*columns))
+
+
 def cleaned_deliveries(spark: SparkSession, out: str) -> DataFrame:
     """The kept delivered records written so far."""
-    try:
-        df = spark.read.parquet(f"{out}/clean")
-    except Exception:
-        return spark.createDataFrame([], "line_no bigint, file_name string, received_at timestamp, "
-                                     + ", ".join(f"{c} string" for c in COLUMNS))
-    return df.select("line_no", "file_name", "received_at", *COLUMNS)
+    return _by_line(spark, f"{out}/clean", ", ".join(f"{c} string" for c in COLUMNS),
+                    ["line_no", "file_name", "received_at", *COLUMNS])
+
+
+def rejected_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """The delivered records dropped so far, with the gates each fails."""
+    return _by_line(spark, f"{out}/rejected", "cmplnt_num string, failed array<string>, line string",
+                    ["line_no", "file_name", "received_at", "cmplnt_num", "failed", "line"])
 
 
 def borough_year_counts(spark: SparkSession, out: str) -> DataFrame:
     """The latest version of the running per-borough, per-year counts."""
-    return _latest_counts(spark, f"{out}/counts", 1 << 62)
+    return _latest_counts(spark, f"{out}/counts")
