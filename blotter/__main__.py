@@ -1,29 +1,34 @@
-"""Command line: ``python -m blotter clean|reports DATA_DIR OUT_DIR``.
+"""Command line: ``python -m blotter clean|reports|deliveries DATA_DIR OUT_DIR``.
 
-``clean`` writes the audit, statistics, quarantine and cleaned CSV of the tables in DATA_DIR;
-``reports`` reads OUT_DIR/cleaned and writes every report under OUT_DIR/reports.
+``clean`` writes the audit, statistics, quarantine and cleaned table of the records in DATA_DIR, or
+in the CSV export named by ``--csv``. ``reports`` reads the cleaned table in OUT_DIR and writes every
+report under OUT_DIR/reports. ``deliveries`` takes in all delivered lines that are new since its last
+run and merges them into the cleaned table.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from blotter.plans.runs import run_cleaning, run_reports
+from blotter.plans.runs import run_cleaning, run_deliveries, run_reports
 from blotter.session import get_session
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="blotter")
-    parser.add_argument("command", choices=["clean", "reports"])
+    parser.add_argument("command", choices=["clean", "reports", "deliveries"])
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--csv", default=None, help="raw CSV export to clean instead of the complaints table")
     args = parser.parse_args(argv)
     spark = get_session(args.master)
     if args.command == "clean":
-        run_cleaning(spark, args.data_dir, args.out_dir)
+        run_cleaning(spark, args.data_dir, args.out_dir, args.csv)
+    elif args.command == "deliveries":
+        run_deliveries(spark, args.data_dir, args.out_dir)
     else:
-        run_reports(spark, args.data_dir, f"{args.out_dir}/cleaned", f"{args.out_dir}/reports")
+        run_reports(spark, args.data_dir, f"{args.out_dir}/cleaned_table", f"{args.out_dir}/reports")
 
 
 if __name__ == "__main__":

@@ -58,7 +58,8 @@ def repair_descriptions(records: DataFrame, code: str, dictionary: DataFrame) ->
     description``. Records with no entry (blank or unknown codes) are left out."""
     entries = checked_broadcast(dictionary.select(F.col("code").alias(code), "description"),
                                 materialize=True)
-    return records.select("cmplnt_num", code).join(entries, code, "inner")
+    return (records.select("cmplnt_num", code).join(entries, code, "inner")
+            .select("cmplnt_num", code, "description"))
 
 
 def split_repair(records: DataFrame, code: str, desc: str, dictionary: DataFrame):

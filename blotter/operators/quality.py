@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter import profile as P
 from blotter.functions.text import blank
 from blotter.operators.checks import reason_column
+from blotter.operators.cleaning import GATE_NAMES
 from blotter.schema import COLUMNS
 
 
@@ -54,12 +55,6 @@ def invalid_value_counts(judged: DataFrame, columns=COLUMNS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-
-
-
-
-
-
 def top_invalid_values(value_counts: DataFrame) -> DataFrame:
     """Per column, every rejected value whose count equals the column's largest count."""
     # One row per column name (at most 24): a bounded broadcast.
@@ -68,6 +63,16 @@ def top_invalid_values(value_counts: DataFrame) -> DataFrame:
         "column_name", "value", "reason", "n")
 
 
+def counts_from_invalid(n_records: DataFrame, value_counts: DataFrame, columns=COLUMNS) -> DataFrame:
+    """The same as ``validity_counts``, from the number of records (one row ``n_records``) and the
+    rejected values' counts: what isn't rejected is valid."""
+    names = F.array(*[F.lit(c) for c in columns])
+    bad = value_counts.groupBy("column_name").agg(F.sum("n").alias("n_invalid"))
+    return (n_records.select("n_records", F.explode(names).alias("column_name")).join(bad, "column_name", "left")
+            .select("column_name", (F.col("n_records") - F.coalesce("n_invalid", F.lit(0))).alias("n_valid"),
+                    F.coalesce("n_invalid", F.lit(0)).alias("n_invalid")))
+
+
 def quality_report(counts: DataFrame, tops: DataFrame) -> DataFrame:
     """Valid count, invalid count and commonest invalid values per column in one table."""
     valid = counts.select("column_name", F.lit("VALID COUNT").alias("metric"),
@@ -95,12 +100,24 @@ def distinct_location_pairs(records: DataFrame) -> DataFrame:
 def duplicate_complaint_keys(records: DataFrame) -> DataFrame:
     """Non-blank keys found on two or more records: ``cmplnt_num, n_rows, n_versions``.
 
-    Identical records are combined on the map side first (group by the whole record), so a key
-    repeated many times never reaches one task as many rows.
+    Keys are counted alone first. Only the records of repeated keys are then compared as a whole,
+    identical ones combined before the shuffle.
+    """
+    keyed = records.where(~blank(F.col("cmplnt_num")))
+    repeated = keyed.groupBy("cmplnt_num").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    versions = (keyed.join(repeated.select("cmplnt_num"), "cmplnt_num", "left_semi")
+                .groupBy(*COLUMNS).agg(F.count("*").alias("copies")))
+    return versions.groupBy("cmplnt_num").agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_versions"))
+
+
+def losses_by_gate(rejected: DataFrame) -> DataFrame:
+    """What each cleaning gate costs: ``gate, failed, failed_alone``, every gate present.
+
+    ``failed_alone`` counts the records that fail nothing else, which lifting the gate would keep.
     """
-    versions = (records.where(~blank(F.col("cmplnt_num")))
-                .groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
-    return (versions.groupBy("cmplnt_num")
-            .agg(F.sum("copies").cast("bigint").alias("n_rows"),
-                 F.count(F.lit(1)).alias("n_versions"))
-            .where(F.col("n_rows") > 1))
+    alone = F.size("failed") == 1
+    totals = rejected.agg(*[F.count_if(F.array_contains("failed", g) & extra).alias(f"{g}{suffix}")
+                            for g in GATE_NAMES for suffix, extra in (("__all", F.lit(True)), ("__alone", alone))])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(g).alias("gate"), F.col(f"{g}__all").alias("failed"), F.col(f"{g}__alone").alias("failed_alone"))
+        for g in GATE_NAMES])))

@@ -6,11 +6,16 @@ began. Every report takes the typed view (see ``cleaning.type_complaints``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import profile as P
 from blotter.functions.text import blank, hour_of
+from blotter.operators.lookup import stored
 from blotter.operators.relational import count_by, top_k, top_k_per_group
 
 
@@ -73,14 +78,13 @@ def count_by_location(typed: DataFrame) -> DataFrame:
 def summary_counts(typed: DataFrame) -> DataFrame:
     """Status, law category, borough and location counts from one scan, as a long table.
 
-    Each record contributes one (dimension, value) cell per dimension; cells are combined on the
-    map side, so the shuffle carries at most one row per dimension value per task.
+    Records are counted by all four dimensions together first; only those few counts are then
+    laid out per dimension.
     """
-    dims = [("status", "status"), ("law_category", "law_category"), ("borough", "borough"),
-            ("location", "location")]
-    cells = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value"))
-                      for d, c in dims])
-    return count_by(typed.select(F.inline(cells)), "dimension", "value")
+    dims = ["status", "law_category", "borough", "location"]
+    cells = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dims])
+    return (count_by(typed, *dims).select("n", F.inline(cells)).groupBy("dimension", "value")
+            .agg(F.sum("n").alias("n")))
 
 
 def count_by_borough_year(typed: DataFrame) -> DataFrame:
@@ -108,18 +112,63 @@ def precinct_year_counts(typed: DataFrame) -> DataFrame:
 
 
 def borough_law_year_cube(typed: DataFrame) -> DataFrame:
-    """Counts for every subset of (borough, law category, year), subtotals as nulls, one pass."""
-    return (typed.cube("borough", "law_category", year_of_report())
-            .agg(F.count(F.lit(1)).alias("n")))
+    """Counts for every subset of (borough, law category, year), subtotals as nulls.
+
+    The subtotals add up the counts per borough, law category and year, not the records.
+    """
+    return count_by_borough_law_year(typed).cube("borough", "law_category", "year").agg(F.sum("n").alias("n"))
+
+
+def year_change(counts: DataFrame, *places: str) -> DataFrame:
+    """Yearly ``counts`` per ``places`` with the count of the calendar year before and the change.
+
+    A year without a row leaves the next one's ``prev_n`` null, even if an earlier year has one.
+    """
+    before = F.lag(F.struct("year", "n")).over(Window.partitionBy(*places).orderBy("year"))
+    prev = F.when(F.col("before.year") == F.col("year") - 1, F.col("before.n"))
+    return (counts.withColumn("before", before)
+            .select(*places, "year", "n", prev.alias("prev_n"), ((F.col("n") - prev) / prev).alias("change")))
 
 
 def borough_year_change(by_borough_year: DataFrame) -> DataFrame:
-    """Year-over-year change per borough; ``prev_n`` is the previous calendar year's count."""
-    prev = by_borough_year.select("borough", (F.col("year") + 1).alias("year"),
-                                  F.col("n").alias("prev_n"))
-    return (by_borough_year.join(prev, ["borough", "year"], "left")
-            .select("borough", "year", "n", "prev_n",
-                    ((F.col("n") - F.col("prev_n")) / F.col("prev_n")).alias("change")))
+    """Year-over-year change per borough."""
+    return year_change(by_borough_year, "borough")
+
+
+def precinct_year_change(typed: DataFrame) -> DataFrame:
+    """Year-over-year change in complaints per precinct."""
+    return year_change(precinct_year_counts(typed), "borough", "precinct")
+
+
+def offense_share_by_borough(typed: DataFrame) -> DataFrame:
+    """Each offense's share of its borough's complaints per report year."""
+    whole = F.sum("n").over(Window.partitionBy("borough", "year"))
+    return (count_by(typed, "borough", year_of_report(), "offense")
+            .withColumn("share", F.col("n") / whole))
+
+
+def period_comparison_report(typed: DataFrame) -> DataFrame:
+    """The last 28 days and the year to date against a year earlier, per precinct and offense.
+
+    The periods end on the latest report date, and on the same day a year earlier (28 February
+    for 29 February). Complaints are counted per day first, and all periods are sums of those.
+    """
+    daily = stored(count_by(typed, "borough", "precinct", "offense", "report_date"))
+    last = daily.agg(F.max("report_date")).first()[0]
+    if last is None:
+        last = date(1970, 1, 1)
+    prior = last.replace(year=last.year - 1, day=28 if (last.month, last.day) == (2, 29) else last.day)
+    periods = {"n_28": (last - timedelta(27), last), "prev_28": (prior - timedelta(27), prior),
+               "n_ytd": (date(last.year, 1, 1), last), "prev_ytd": (date(prior.year, 1, 1), prior)}
+    inside = {name: F.col("report_date").between(F.lit(a), F.lit(b)) for name, (a, b) in periods.items()}
+    counts = (daily.where(reduce(or_, inside.values())).groupBy("borough", "precinct", "offense")
+              .agg(*[F.sum(F.when(own, F.col("n")).otherwise(0)).alias(name) for name, own in inside.items()]))
+
+    def change(now: str, before: str) -> F.Column:
+        return F.when(F.col(before) > 0, (F.col(now) - F.col(before)) / F.col(before))
+
+    return counts.select("borough", "precinct", "offense", "n_28", "prev_28", change("n_28", "prev_28").alias("change_28"),
+                         "n_ytd", "prev_ytd", change("n_ytd", "prev_ytd").alias("change_ytd"))
 
 
 def count_by_housing_development(typed: DataFrame, housing_names: DataFrame) -> DataFrame:

@@ -77,15 +77,12 @@ def hotspot_clusters(typed: DataFrame, k: int = 5, seed: int = 7, max_iter: int
     """k-means centroids of cleaned complaint points per borough, with the points each holds.
 
     One distributed k-means fit per borough (the boroughs are the five fixed names), on the
-    latitude and longitude of every cleaned point in the map viewport.
+    latitude and longitude of every cleaned point.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    (lat_lo, lat_hi), (lon_lo, lon_hi) = P.MAP_LATITUDE, P.MAP_LONGITUDE
-    points = typed.where(F.col("latitude").between(lat_lo, lat_hi)
-                         & F.col("longitude").between(lon_lo, lon_hi)).select(
-        "borough", "latitude", "longitude")
+    points = typed.select("borough", "latitude", "longitude")
     # k-means passes over its input many times: store the points once so the passes read them
     # back instead of recomputing the cleaning plan.
     points = stored(points)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import cleaning as K
+from blotter.operators.quality import losses_by_gate
 from blotter.plans import reference_sql as S
 from blotter.plans.inputs import cleaned, lookups_for, records, typed
 from blotter.schema import COLUMNS
@@ -27,6 +28,11 @@ def rejected_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.rejected_complaints(recs, lookups_for(spark, data_dir, recs))
 
 
+def cleaning_losses_by_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each cleaning gate costs, and how many it alone costs."""
+    return losses_by_gate(rejected_complaints(spark, data_dir))
+
+
 def clean_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, kept and dropped records per delivered borough text."""
     recs = records(spark, data_dir)
@@ -37,6 +43,7 @@ def clean_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = [
     "clean_complaints",
     "clean_reconciliation",
+    "cleaning_losses_by_gate",
     "rejected_complaints",
     "type_complaints",
 ]
@@ -58,3 +65,9 @@ CLEAN_RECONCILIATION_SQL = S.with_judged(
     f"SELECT boro_nm, count(*) AS raw_rows, count(*) FILTER (WHERE {S.KEPT}) AS kept_rows, "
     f"count(*) - count(*) FILTER (WHERE {S.KEPT}) AS dropped_rows, "
     f"(count(*) - count(*) FILTER (WHERE {S.KEPT})) / count(*) AS drop_share FROM judged GROUP BY boro_nm")
+
+CLEANING_LOSSES_BY_GATE_SQL = (
+    f"WITH dropped AS ({REJECTED_COMPLAINTS_SQL}) SELECT gate, count(d.failed) AS failed, "
+    "count(d.failed) FILTER (WHERE len(d.failed) = 1) AS failed_alone FROM (SELECT unnest(["
+    + ", ".join(S.quote(name) for name in K.GATE_NAMES)
+    + "]) AS gate) g LEFT JOIN dropped d ON list_contains(d.failed, gate) GROUP BY gate")

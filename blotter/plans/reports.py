@@ -48,6 +48,9 @@ top_parks_per_borough = _report(R.top_parks_per_borough)
 bottom_parks_per_borough = _report(R.bottom_parks_per_borough)
 top_offenses_by_year = _report(R.top_offenses_by_year)
 borough_points = _report(R.borough_points)
+offense_share_by_borough = _report(R.offense_share_by_borough)
+precinct_year_change = _report(R.precinct_year_change)
+period_comparison_report = _report(R.period_comparison_report)
 approx_distinct_keys_by_year = _report(A.approx_distinct_keys_by_year)
 approx_report_delay_quantiles = _report(A.approx_report_delay_quantiles)
 approx_top_premises = _report(A.approx_top_premises)
@@ -66,6 +69,9 @@ def count_by_housing_development(spark: SparkSession, data_dir: str) -> DataFram
 
 # The jobs this module offers.
 JOBS = [
+    "offense_share_by_borough",
+    "period_comparison_report",
+    "precinct_year_change",
     "approx_distinct_keys_by_year",
     "approx_report_delay_quantiles",
     "approx_top_premises",
@@ -182,3 +188,20 @@ TOP_OFFENSES_BY_YEAR_SQL = S.with_typed(
     "JOIN (SELECT offense, row_number() OVER (ORDER BY count(*) DESC, offense) AS rk FROM typed "
     "GROUP BY offense) t ON t.offense = y.offense WHERE t.rk <= 5")
 BOROUGH_POINTS_SQL = S.with_typed("SELECT borough, latitude, longitude FROM typed")
+
+OFFENSE_SHARE_BY_BOROUGH_SQL = S.with_typed(
+    "SELECT borough, year, offense, n, n / sum(n) OVER (PARTITION BY borough, year) AS share FROM (SELECT borough, "
+    "CAST(year(report_date) AS INTEGER) AS year, offense, count(*) AS n FROM typed GROUP BY ALL)")
+PRECINCT_YEAR_CHANGE_SQL = S.with_typed(
+    "SELECT a.borough, a.precinct, a.year, a.n, b.n AS prev_n, (a.n - b.n) / b.n AS change FROM "
+    "(SELECT borough, precinct, CAST(year(report_date) AS INTEGER) AS year, count(*) AS n FROM typed GROUP BY ALL) a "
+    "LEFT JOIN (SELECT borough, precinct, CAST(year(report_date) AS INTEGER) AS year, count(*) AS n FROM typed "
+    "GROUP BY ALL) b ON a.borough = b.borough AND a.precinct = b.precinct AND b.year = a.year - 1")
+PERIOD_COMPARISON_REPORT_SQL = S.with_typed(
+    "SELECT borough, precinct, offense, a AS n_28, b AS prev_28, (a - b) / nullif(b, 0) AS change_28, c AS n_ytd, "
+    "d AS prev_ytd, (c - d) / nullif(d, 0) AS change_ytd FROM (SELECT borough, precinct, offense, "
+    "count(*) FILTER (WHERE r BETWEEN now - 27 AND now) AS a, count(*) FILTER (WHERE r BETWEEN past - 27 AND past) AS b, "
+    "count(*) FILTER (WHERE r BETWEEN date_trunc('year', now) AND now) AS c, "
+    "count(*) FILTER (WHERE r BETWEEN date_trunc('year', past) AND past) AS d FROM "
+    "(SELECT borough, precinct, offense, report_date AS r, max(report_date) OVER () AS now, "
+    "CAST(max(report_date) OVER () - INTERVAL 1 YEAR AS DATE) AS past FROM typed) GROUP BY ALL) WHERE a + b + c + d > 0")

@@ -1,16 +1,16 @@
 """End-to-end runs that write the outputs of the cleaning, checking and reporting jobs.
 
-``run_cleaning`` judges every record once, stores the judged records in the session's reliable
-checkpoint folder and writes from them: the per-cell audit (tab-separated, one folder per column
-and outcome), the data-quality statistics, the quarantine of rejected records and the cleaned
-table as CSV. ``run_reports`` stores the typed cleaned table once (partitioned by report year)
-and writes every report. Each output is replaced on a rerun, so a run stopped half way and
-started again leaves the same files as one clean run.
+``run_cleaning`` judges every record and writes the judged records once as Parquet. From there come
+the per-cell audit (tab-separated, one folder per column and outcome), the data-quality statistics,
+the frequencies of invalid times, the quarantine of rejected records and the cleaned table, both as
+CSV for delivery and as Parquet for the reports. ``run_reports`` types the cleaned table once and
+writes every report. Each output is replaced on a rerun, so a run stopped half way and started
+again leaves the same files as one clean run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import approx as A
@@ -20,25 +20,29 @@ from blotter.operators import explore as E
 from blotter.operators import quality as Q
 from blotter.operators import reports as R
 from blotter.operators.lookup import stored
+from blotter.operators.upsert import upsert_latest
 from blotter.plans.inputs import lookups_for, records
 from blotter.schema import COLUMNS
 from blotter.sources import sinks
-from blotter.sources.tables import read_poverty_rates, read_temperatures
+from blotter.sources.tables import read_housing_list, read_poverty_rates, read_precincts, read_temperatures
+from blotter.streaming.deliveries import cleaned_deliveries, run_to_completion
 
 
-def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Judge, audit and clean the complaint records of ``data_dir`` into ``out_dir``."""
-    recs = records(spark, data_dir)
-    lookups = lookups_for(spark, data_dir, recs)
-    # The judged records carry every lookup the gates read, so they are judged once, stored, and
-    # every output below reads the stored copy.
-    judged = stored(C.judge(recs, lookups, COLUMNS))
-    audit = Q.column_audit(judged)
-    sinks.sink_audit_tsv(audit, f"{out_dir}/audit")
-    counts, values = Q.validity_counts(judged), Q.invalid_value_counts(judged)
-    report = Q.quality_report(counts, Q.top_invalid_values(values))
-    (report.coalesce(1).write.mode("overwrite").options(header="true", sep="\t", **sinks.UNTRIMMED)
-     .csv(f"{out_dir}/statistics"))
+def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, raw_csv: str | None = None) -> dict:
+    """Judge, audit and clean the complaint records into ``out_dir``.
+
+    The records come from ``data_dir``, or from the CSV export ``raw_csv`` if given; the lookup lists
+    always come from ``data_dir``.
+    """
+    recs = sinks.scan_complaints_csv(spark, raw_csv) if raw_csv else records(spark, data_dir)
+    judged = stored(C.judge(recs, lookups_for(spark, data_dir, recs), COLUMNS))
+    sinks.sink_audit_tsv(Q.column_audit(judged), f"{out_dir}/audit")
+    values = stored(Q.invalid_value_counts(judged))
+    counts = Q.counts_from_invalid(judged.agg(F.count("*").alias("n_records")), values)
+    table = {"header": "true", "sep": "\t", **sinks.UNTRIMMED}
+    for name, report in (("statistics", Q.quality_report(counts, Q.top_invalid_values(values))),
+                         ("invalid_times", values.where(F.col("column_name").isin(C.TIME_COLUMNS)))):
+        report.repartition(1).write.mode("overwrite").options(**table).csv(f"{out_dir}/{name}")
     Q.key_status_counts(judged.select(F.col("cmplnt_num__reason").alias("reason"))).write.mode(
         "overwrite").options(header="true").csv(f"{out_dir}/key_statistics")
     sinks.sink_split(C.classify_date_span(recs), "span", f"{out_dir}/date_spans")
@@ -46,10 +50,10 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     (judged.where(~K.kept()).select("cmplnt_num", failed.alias("failed"),
                                     F.array(*[F.col(c) for c in COLUMNS]).alias("raw_values"))
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    cleaned = judged.where(K.kept()).select(*K.cleaned_values())
-    sinks.sink_clean_csv(cleaned, f"{out_dir}/cleaned")
-    return {"audit": f"{out_dir}/audit", "statistics": f"{out_dir}/statistics",
-            "quarantine": f"{out_dir}/quarantine", "cleaned": f"{out_dir}/cleaned"}
+    judged.where(K.kept()).select(*K.cleaned_values()).write.mode("overwrite").parquet(f"{out_dir}/cleaned_table")
+    sinks.sink_clean_csv(spark.read.parquet(f"{out_dir}/cleaned_table"), f"{out_dir}/cleaned")
+    return {name: f"{out_dir}/{name}" for name in ("audit", "statistics", "invalid_times", "quarantine", "cleaned",
+                                                   "cleaned_table")}
 
 
 def run_column_check(spark: SparkSession, data_dir: str, column: str, out_dir: str) -> None:
@@ -63,51 +67,71 @@ def run_column_check(spark: SparkSession, data_dir: str, column: str, out_dir: s
     sinks.sink_split(checked, "outcome", f"{out_dir}/{column}")
     stats = Q.quality_report(Q.validity_counts(judged, [column]),
                              Q.top_invalid_values(Q.invalid_value_counts(judged, [column])))
-    stats.coalesce(1).write.mode("overwrite").options(header="true", sep="\t").csv(
+    stats.repartition(1).write.mode("overwrite").options(header="true", sep="\t").csv(
         f"{out_dir}/{column}_statistics")
 
 
-def run_reports(spark: SparkSession, data_dir: str, clean_csv: str, out_dir: str) -> None:
-    """Type the cleaned CSV once and write every report into ``out_dir``."""
-    cleaned = sinks.scan_complaints_csv(spark, clean_csv)
+# Reports written as one file, with the columns that order its rows; the others go by group.
+PLAIN_REPORTS = {
+    R.count_by_year: ["year"], R.count_by_month: ["month"], R.count_by_weekday: ["day_index"],
+    R.count_by_daypart: ["daypart"], R.summary_counts: ["dimension", "value"], R.report_delay_buckets: ["year", "bucket"],
+    R.borough_law_year_cube: ["borough", "law_category", "year"], R.precinct_year_change: ["borough", "precinct", "year"],
+    R.top_jurisdictions: ["rank"], R.top_location_premises: ["rank"], R.top_parks: ["rank"], R.bottom_parks: ["rank"],
+    R.period_comparison_report: ["borough", "precinct", "offense"], E.point_density_grid: None,
+    A.approx_top_premises: None, A.approx_report_delay_quantiles: ["year"], A.approx_distinct_keys_by_year: ["year"],
+}
+GROUPED_REPORTS = {
+    R.count_by_borough_year: ("borough", ["year"]), R.count_by_borough_month: ("borough", ["month"]),
+    R.count_by_borough_law: ("borough", ["law_category"]), R.count_by_borough_law_year: ("borough", ["law_category", "year"]),
+    R.count_by_law_year: ("law_category", ["year"]), R.precinct_year_counts: ("borough", ["precinct", "year"]),
+    R.offense_share_by_borough: ("borough", ["year", "offense"]), R.top_precincts_per_borough: ("borough", ["rank"]),
+    R.top_jurisdictions_per_borough: ("borough", ["rank"]), R.top_jurisdictions_per_law: ("law_category", ["rank"]),
+    R.top_parks_per_borough: ("borough", ["rank"]), R.bottom_parks_per_borough: ("borough", ["rank"]),
+}
+
+
+def run_reports(spark: SparkSession, data_dir: str, cleaned_table: str, out_dir: str) -> None:
+    """Type the cleaned table once and write every report into ``out_dir``."""
     typed_path = f"{out_dir}/typed"
-    (K.type_complaints(cleaned).withColumn("report_year", F.year("report_date"))
-     .write.mode("overwrite").partitionBy("report_year").parquet(typed_path))
+    (K.type_complaints(spark.read.parquet(cleaned_table)).withColumn("report_year", F.year("report_date"))
+     .hint("rebalance", "report_year").write.mode("overwrite").partitionBy("report_year").parquet(typed_path))
     typed = spark.read.parquet(typed_path).drop("report_year")
-    sinks.sink_report_csv(R.count_by_year(typed), f"{out_dir}/count_by_year", ["year"])
-    sinks.sink_report_csv(R.count_by_month(typed), f"{out_dir}/count_by_month", ["month"])
-    sinks.sink_report_csv(R.count_by_weekday(typed), f"{out_dir}/count_by_weekday", ["day_index"])
-    sinks.sink_report_csv(R.count_by_daypart(typed), f"{out_dir}/count_by_daypart", ["daypart"])
-    sinks.sink_report_csv(R.summary_counts(typed), f"{out_dir}/summary_counts",
-                          ["dimension", "value"])
-    sinks.sink_per_group(R.count_by_borough_year(typed).select("borough", "year", "n"),
-                         "borough", f"{out_dir}/count_by_borough_year", order_by=["year"])
-    sinks.sink_per_group(R.count_by_borough_law(typed), "borough",
-                         f"{out_dir}/count_by_borough_law", order_by=["law_category"])
-    sinks.sink_per_group(R.count_by_law_year(typed), "law_category",
-                         f"{out_dir}/count_by_law_year", order_by=["year"])
-    sinks.sink_report_csv(R.top_jurisdictions(typed), f"{out_dir}/top_jurisdictions", ["rank"])
-    sinks.sink_report_csv(R.top_location_premises(typed), f"{out_dir}/top_location_premises",
-                          ["rank"])
-    sinks.sink_report_csv(R.top_parks(typed), f"{out_dir}/top_parks", ["rank"])
-    sinks.sink_report_csv(R.bottom_parks(typed), f"{out_dir}/bottom_parks", ["rank"])
-    for name, op, group in (("top_precincts_per_borough", R.top_precincts_per_borough, "borough"),
-                            ("top_jurisdictions_per_borough", R.top_jurisdictions_per_borough,
-                             "borough"),
-                            ("top_jurisdictions_per_law", R.top_jurisdictions_per_law,
-                             "law_category"),
-                            ("top_parks_per_borough", R.top_parks_per_borough, "borough"),
-                            ("bottom_parks_per_borough", R.bottom_parks_per_borough, "borough")):
-        sinks.sink_per_group(op(typed), group, f"{out_dir}/{name}", order_by=["rank"])
-    sinks.sink_per_group(R.top_offenses_by_year(typed), "offense",
-                         f"{out_dir}/top_offenses_by_year", order_by=["year"])
-    sinks.sink_per_group(R.borough_points(typed), "borough", f"{out_dir}/borough_points",
-                         fmt="parquet")
-    sinks.sink_report_csv(E.point_density_grid(typed), f"{out_dir}/point_density_grid")
+    for report, order in PLAIN_REPORTS.items():
+        sinks.sink_report_csv(report(typed), f"{out_dir}/{report.__name__}", order)
+    for report, (group, order) in GROUPED_REPORTS.items():
+        sinks.sink_per_group(report(typed), group, f"{out_dir}/{report.__name__}", order_by=order)
+    # Offense names can't all be folder names; the rank tells them apart.
+    offenses = R.top_offenses_by_year(typed).select(F.col("offense_rank").cast("string").alias("rank"), "year", "n")
+    sinks.sink_per_group(offenses, "rank", f"{out_dir}/top_offenses_by_year", order_by=["year"])
+    sinks.sink_per_group(R.borough_points(typed), "borough", f"{out_dir}/borough_points", fmt="parquet")
+    yearly = R.count_by_borough_year(typed)
+    housing = R.count_by_housing_development(typed, C.housing_names(read_housing_list(spark, data_dir)))
     monthly = E.monthly_temperature_counts(R.count_by_month(typed), read_temperatures(spark, data_dir))
-    sinks.sink_report_csv(monthly, f"{out_dir}/monthly_temperature_counts", ["month"])
-    sinks.sink_report_csv(E.temperature_correlation(monthly), f"{out_dir}/temperature_correlation")
-    poverty = E.borough_poverty_counts(R.count_by_borough_year(typed),
-                                       read_poverty_rates(spark, data_dir))
-    sinks.sink_report_csv(E.poverty_correlation(poverty), f"{out_dir}/poverty_correlation")
-    sinks.sink_report_csv(A.approx_top_premises(typed), f"{out_dir}/approx_top_premises")
+    poverty = E.borough_poverty_counts(yearly, read_poverty_rates(spark, data_dir))
+    for name, report, order in (
+            ("borough_year_change", R.borough_year_change(yearly), ["borough", "year"]),
+            ("count_by_housing_development", housing, ["housing"]),
+            ("monthly_temperature_counts", monthly, ["month"]), ("borough_poverty_counts", poverty, ["borough", "year"]),
+            ("temperature_correlation", E.temperature_correlation(monthly), None),
+            ("temperature_regression", E.temperature_regression(monthly), None),
+            ("poverty_correlation", E.poverty_correlation(poverty), None)):
+        sinks.sink_report_csv(report, f"{out_dir}/{name}", order)
+
+
+def replace_cleaned_table(merged: DataFrame, out_dir: str) -> str:
+    """Write ``merged`` in place of the cleaned table of ``out_dir`` and return its folder.
+
+    ``merged`` may read the table that it replaces, so it is stored first: a failure while storing
+    leaves the old table as it was.
+    """
+    path = f"{out_dir}/cleaned_table"
+    stored(merged).write.mode("overwrite").parquet(path)
+    return path
+
+
+def run_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Take in new delivered lines and merge them into the cleaned table of ``out_dir``."""
+    taken = run_to_completion(spark, data_dir, "complaint_lines.parquet", records(spark, data_dir),
+                              read_precincts(spark, data_dir), out=f"{out_dir}/deliveries")
+    base = spark.read.parquet(f"{out_dir}/cleaned_table")
+    return replace_cleaned_table(upsert_latest(base, cleaned_deliveries(spark, taken)), out_dir)

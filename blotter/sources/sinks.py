@@ -18,14 +18,15 @@ UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "fa
 
 def sink_audit_tsv(audit: DataFrame, path: str) -> None:
     """The per-cell audit, tab-separated with a header, one folder per column and outcome."""
-    (audit.write.mode("overwrite").partitionBy("column_name", "outcome")
+    # Large groups are still split over tasks, but each task writes few of the folders.
+    (audit.hint("rebalance", "column_name", "outcome").write.mode("overwrite").partitionBy("column_name", "outcome")
      .options(sep="\t", header="true", escape='"', **UNTRIMMED).csv(path))
 
 
 def scan_audit_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read an audit written by ``sink_audit_tsv`` back (partition columns restored; empty text
     stays empty text rather than null)."""
-    audit = (spark.read.options(sep="\t", header="true", escape='"', **UNTRIMMED)
+    audit = (spark.read.options(sep="\t", header="true", escape='"', multiLine="true", **UNTRIMMED)
              .schema("cmplnt_num string, value string, reason string, column_name string, "
                      "outcome string").csv(path))
     return audit.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in audit.columns])
@@ -39,18 +40,23 @@ def sink_clean_csv(cleaned: DataFrame, path: str) -> None:
      .options(header="true", quoteAll="true", escape='"', **UNTRIMMED).csv(path))
 
 
-def scan_complaints_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def scan_complaints_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw or cleaned complaint CSV with a header: 24 text columns, repeated header rows
-    dropped, empty fields read as ''."""
+    dropped, empty fields read as ''.
+
+    Values may hold line breaks, so each file is read as a whole; a large export should come in
+    several files.
+    """
     raw = (spark.read.schema(RAW_SCHEMA)
-           .options(header="true", escape='"', multiLine=str(multi_line).lower(), **UNTRIMMED)
+           .options(header="true", escape='"', multiLine="true", **UNTRIMMED)
            .csv(path))
     return complaint_records(raw)
 
 
 def sink_report_csv(report: DataFrame, path: str, order_by=None) -> None:
     """A small aggregate report as one headerless CSV file, rows in the given order."""
-    out = report.coalesce(1)
+    # Only finished rows travel to the one writing task; coalesce would count in it, too.
+    out = report.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.write.mode("overwrite").options(header="false", **UNTRIMMED).csv(path)

@@ -30,7 +30,7 @@ def test_cleaning_run_writes_audit_statistics_quarantine_and_cleaned_csv(spark,
 def test_report_run_writes_one_output_per_group(spark, tiny, tmp_path):
     out = str(tmp_path / "out")
     run_cleaning(spark, tiny, out)
-    run_reports(spark, tiny, f"{out}/cleaned", f"{out}/reports")
+    run_reports(spark, tiny, f"{out}/cleaned_table", f"{out}/reports")
     groups = sorted(d for d in os.listdir(f"{out}/reports/top_parks_per_borough") if d.startswith("group="))
     assert groups and all(g == g.lower() and " " not in g for g in groups)
     by_year = spark.read.csv(f"{out}/reports/count_by_year").collect()
