@@ -31,6 +31,10 @@ from blotter.llm.texts import RunHashes, Slice, Words, slices
 
 # Texts of so many bytes are hashed at once.
 SLICE_BYTES = 500_000
+# A segment's place is one number: its start times this, plus its windows. Longer ones are cut.
+PLACE = 1 << 22
+# Hashes are moved without their last bits. Routes that meet by chance are told apart by content.
+SPARE_BITS = np.uint64(16)
 
 
 class Body(NamedTuple):
@@ -114,6 +118,10 @@ def cut(grams: np.ndarray, text: np.ndarray, k: int, gram: int) -> Segments:
     new[1:] = (least[1:] != least[:-1]) | (valid[1:] != valid[:-1]) | (text[1:n] != text[:n - 1])
     first = np.flatnonzero(new)
     length = np.diff(np.append(first, n))
+    if length.max() >= PLACE:
+        new[np.concatenate([np.arange(a, a + b, PLACE - 1) for a, b in zip(first, length) if b >= PLACE])] = True
+        first = np.flatnonzero(new)
+        length = np.diff(np.append(first, n))
     # A window can only start twice in a segment if the hash that routes it does too.
     places = np.arange(n)
     early = np.where(grams[:n] == least, places, n + k)
@@ -136,30 +144,55 @@ def _marks(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 begin = np.searchsorted(symbols.text, np.arange(part.n))
                 keys = hashes.of(found.start, found.start + found.windows + wanted.k - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.route.view(np.int64)), batch["doc_id"].slice(part.first, part.n).take(pa.array(found.text)),
-                     pa.array(found.start - begin[found.text]), pa.array(found.windows),
-                     pa.array(keys.view(np.int64)), pa.array(found.inner)],
-                    ["route", "doc_id", "start", "windows", "key", "inner"])
+                    [pa.array((found.route >> SPARE_BITS).view(np.int64)), batch["doc_id"].slice(part.first, part.n).take(pa.array(found.text)),
+                     pa.array((found.start - begin[found.text]) * PLACE + found.windows),
+                     pa.array((keys >> SPARE_BITS).view(np.int64)), pa.array(found.inner)],
+                    ["route", "doc_id", "place", "key", "inner"])
     return run
 
 
-def _bodies(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _bodies(wanted: Passages, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
+    """Route, document, start and content of every segment whose content is asked for."""
+    for part in slices(batch["text"], SLICE_BYTES):
+        symbols = wanted.symbols(part)
+        begin = np.searchsorted(symbols.text, np.arange(part.n + 1))
+        rows = batch.slice(part.first, part.n)
+        for i, (doc_id, places) in enumerate(zip(rows["doc_id"].to_pylist(), rows["places"].to_pylist())):
+            for place in places:
+                start, windows = divmod(place["place"], PLACE)
+                first = int(begin[i]) + start
+                last = min(first + windows + wanted.k - 1, int(begin[i + 1]))
+                yield place["route"], doc_id, start, wanted.content(part, symbols, first, last)
+
+
+def _name(content: bytes) -> int:
+    """64 bits that tell the segments of one route apart."""
+    return int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little", signed=True)
+
+
+def _table(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+
+def _instances(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], SLICE_BYTES):
-                symbols = wanted.symbols(part)
-                begin = np.searchsorted(symbols.text, np.arange(part.n + 1))
-                rows = []
-                for i in range(part.n):
-                    doc_id, places = batch["doc_id"][part.first + i].as_py(), batch["places"][part.first + i].as_py()
-                    for place in places:
-                        first = int(begin[i]) + place["start"]
-                        last = min(first + place["windows"] + wanted.k - 1, int(begin[i + 1]))
-                        rows.append((place["route"], doc_id, place["start"], wanted.content(part, symbols, first, last)))
-                columns = list(zip(*rows)) or [[]] * 4
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["route", "doc_id", "start", "body"])
+            rows = [(route, _name(body), doc_id, start) for route, doc_id, start, body in _bodies(wanted, batch)]
+            yield _table(rows, ["route", "name", "doc_id", "start"], [pa.int64()] * 4)
+    return run
+
+
+def _contents(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Different segments of each batch, so that copies don't travel."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known: dict[tuple[int, bytes], tuple[int, int]] = {}
+            for route, doc_id, _, body in _bodies(wanted, batch):
+                first, places = known.get((route, body), (doc_id, 0))
+                known[route, body] = (min(first, doc_id), places + 1)
+            yield _table([(*key, *value) for key, value in known.items()], ["route", "body", "first", "places"],
+                         [pa.int64(), pa.binary(), pa.int64(), pa.int64()])
     return run
 
 
@@ -169,18 +202,20 @@ def _matched(wanted: Passages, at_once: int = 200_000) -> Callable[[Iterator[pa.
     def solve(held: list[tuple[int, list[Body]]]) -> pa.RecordBatch:
         covers = wanted.match([bodies for _, bodies in held], wanted)
         flat = [(route, body) for route, bodies in held for body in bodies]
-        rows = [(route, hashlib.md5(body.content).digest(), [c._asdict() for c in found])
-                for (route, body), found in zip(flat, covers) if found]
-        columns = list(zip(*rows)) or [[]] * 3
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary(), kind))],
-                                          ["route", "content", "covers"])
+        return _table([(route, _name(body.content), [c._asdict() for c in found])
+                       for (route, body), found in zip(flat, covers) if found],
+                      ["route", "name", "covers"], [pa.int64(), pa.int64(), kind])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*[batch[c].to_pylist() for c in ("route", "body", "first", "places")]))
         held: list[tuple[int, list[Body]]] = []
         size = 0
         for route, group in groupby(rows, key=lambda row: row[0]):
-            bodies = [Body(*row[1:]) for row in group]
+            known: dict[bytes, Body] = {}
+            for _, content, first, places in group:
+                old = known.get(content, Body(content, first, 0))
+                known[content] = Body(content, min(old.first, first), old.places + places)
+            bodies = list(known.values())
             held.append((route, bodies))
             size += sum(len(b.content) for b in bodies)
             if size > at_once:
@@ -193,7 +228,7 @@ def _matched(wanted: Passages, at_once: int = 200_000) -> Callable[[Iterator[pa.
 
 def shared_ranges(rows: DataFrame, wanted: Passages) -> DataFrame:
     """``doc_id, ranges`` with the shared symbol ranges of every document that has any."""
-    marks = rows.mapInArrow(_marks(wanted), "route bigint, doc_id bigint, start bigint, windows bigint, key bigint, inner boolean")
+    marks = rows.mapInArrow(_marks(wanted), "route bigint, doc_id bigint, place bigint, key bigint, inner boolean")
     routes = marks.groupBy("route").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"),
         F.min("key").alias("low"), F.max("key").alias("high"), F.max("inner").alias("inner"))
@@ -201,18 +236,20 @@ def shared_ranges(rows: DataFrame, wanted: Passages) -> DataFrame:
         routes = routes.where("first < last").withColumn("differ", F.expr("low <> high"))
     else:
         routes = routes.where("n > 1 or inner").withColumn("differ", F.expr("low <> high or inner"))
-    placed = marks.select("route", "doc_id", "start", "windows").join(routes.select("route", "first", "differ"), "route")
+    # Both branches below read the same columns, so that routes and marks are moved once.
+    placed = (marks.select("route", "doc_id", "place").join(routes.select("route", "first", "differ"), "route")
+              .where("first <= doc_id"))
+    start, windows = F.expr(f"place div {PLACE}"), F.col("place") % PLACE
     same = (placed.where(~F.col("differ") & ((F.col("first") < F.col("doc_id")) if wanted.earlier else F.lit(True)))
-            .select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("windows") + wanted.k - 1).alias("high")))
-
-    open_ = (placed.where("differ").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("route", "start", "windows")).alias("places")))
-    bodies = rows.join(open_, "doc_id").mapInArrow(_bodies(wanted), "route bigint, doc_id bigint, start bigint, body binary")
-    matched = (bodies.groupBy("route", "body").agg(F.min("doc_id").alias("first"), F.count("*").alias("places"))
-               .repartition("route").sortWithinPartitions("route", "first", "body")
-               .mapInArrow(_matched(wanted), "route bigint, content binary, covers array<struct<low:bigint,high:bigint,after:bigint>>"))
-    partly = (bodies.select("route", "doc_id", "start", F.unhex(F.md5("body")).alias("content"))
-              .join(matched, ["route", "content"]).select("doc_id", "start", F.explode("covers").alias("cover"))
+            .select("doc_id", start.alias("low"), (start + windows + wanted.k - 1).alias("high")))
+
+    open_ = placed.where("differ").groupBy("doc_id").agg(F.collect_list(F.struct("route", "place")).alias("places"))
+    asked = rows.join(open_, "doc_id")
+    matched = (asked.mapInArrow(_contents(wanted), "route bigint, body binary, first bigint, places bigint")
+               .repartition("route").sortWithinPartitions("route", "first")
+               .mapInArrow(_matched(wanted), "route bigint, name bigint, covers array<struct<low:bigint,high:bigint,after:bigint>>"))
+    partly = (asked.mapInArrow(_instances(wanted), "route bigint, name bigint, doc_id bigint, start bigint")
+              .join(matched, ["route", "name"]).select("doc_id", "start", F.explode("covers").alias("cover"))
               .where("cover.after is null or cover.after < doc_id")
               .select("doc_id", (F.col("start") + F.col("cover.low")).alias("low"), (F.col("start") + F.col("cover.high")).alias("high")))
     return same.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
@@ -259,6 +296,10 @@ def trim(docs: DataFrame, wanted: Passages) -> DataFrame:
     are judged on the texts as they came in. Null counts as empty. A doc_id names one text; rows
     that repeat both are trimmed alike.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (rows.join(shared_ranges(rows, wanted), "doc_id", "left")
+    # Without nulls in the key, both joins with the texts see the same rows, and move them once.
+    no_id = F.lit(-(1 << 63))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), no_id).alias("doc_id"),
+                       F.col("text").cast("string").alias("text"))
+    left = (rows.join(shared_ranges(rows, wanted), "doc_id", "left")
             .mapInArrow(_trimmed(wanted), "doc_id bigint, n_symbols bigint, n_removed bigint, n_spans bigint, kept binary"))
+    return left.withColumn("doc_id", F.nullif(F.col("doc_id"), no_id))
