@@ -66,46 +66,71 @@ def law_category_features(typed: DataFrame) -> DataFrame:
         F.coalesce(hour_of(F.col("from_time")), F.lit(-1)).cast("string").alias("daypart_hour"),
         F.coalesce(F.weekday("report_date"), F.lit(-1)).cast("string").alias("weekday"),
         F.coalesce(F.month("report_date"), F.lit(-1)).cast("string").alias("month"),
-        F.coalesce(F.col("precinct"), F.lit(-1)).cast("double").alias("precinct"),
         F.coalesce(F.col("latitude"), F.lit(0.0)).alias("latitude"),
         F.coalesce(F.col("longitude"), F.lit(0.0)).alias("longitude"))
 
 
-def law_category_model(typed: DataFrame, held_out: float = 0.2, seed: int = 11,
-                       max_iter: int = 50) -> DataFrame:
-    """Train a multinomial logistic regression for the law category on 1 - held_out of the
-    cleaned complaints and score the held-out rest.
+def predict_law_category(train: DataFrame, test: DataFrame, categorical: list[str],
+                         numeric: tuple[str, ...] = (), max_iter: int = 50) -> DataFrame:
+    """``test`` with the ``predicted`` law category and its ``probability``.
 
-    Returns one row per held-out complaint: its key, true and predicted category, and the
-    predicted category's probability.
+    A multinomial logistic regression on ``train``, every ``categorical`` text column one-hot
+    encoded. Nulls and values that ``train`` doesn't have are a value of their own, so no row is lost.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    label = StringIndexer(inputCol="law_category", outputCol="label").fit(train)
+    names = [f"{c}_vec" for c in categorical]
+    steps = [StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"),
+             OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=names, handleInvalid="keep"),
+             VectorAssembler(inputCols=[*names, *numeric], outputCol="features"),
+             LogisticRegression(maxIter=max_iter, regParam=0.01, family="multinomial")]
+    scored = Pipeline(stages=steps).fit(label.transform(train)).transform(test)
+    return (IndexToString(inputCol="prediction", outputCol="predicted", labels=label.labels).transform(scored)
+            .select(*test.columns, "predicted", F.array_max(vector_to_array("probability")).alias("probability")))
+
+
+def law_category_model(typed: DataFrame, held_out: float = 0.2, seed: int = 11,
+                       max_iter: int = 50) -> DataFrame:
+    """Train on 1 - held_out of the cleaned complaints and score the held-out rest.
+
+    Returns one row per held-out complaint: its key, true and predicted category, and the
+    predicted category's probability.
+    """
     # Training passes over its input many times: store the features once.
     data = stored(law_category_features(typed))
     train, test = data.randomSplit([1.0 - held_out, held_out], seed=seed)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in LAW_FEATURES_CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in LAW_FEATURES_CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in LAW_FEATURES_CATEGORICAL],
-                            handleInvalid="keep")
-    label = StringIndexer(inputCol="law_category", outputCol="label", handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in LAW_FEATURES_CATEGORICAL] + ["latitude", "longitude"],
-        outputCol="features")
-    classifier = LogisticRegression(maxIter=max_iter, regParam=0.01, family="multinomial")
-    pipeline = Pipeline(stages=indexers + [encoder, label, assembler, classifier])
-    model = pipeline.fit(train)
-    labels = model.stages[len(indexers) + 1].labels
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    scored = to_text.transform(model.transform(test))
-    return scored.select(
-        "cmplnt_num", "law_category", "predicted",
-        F.array_max(vector_to_array("probability")).alias("probability"),
-        (F.col("law_category") == F.col("predicted")).alias("correct"))
+    scored = predict_law_category(train, test, LAW_FEATURES_CATEGORICAL, ("latitude", "longitude"), max_iter)
+    return scored.select("cmplnt_num", "law_category", "predicted", "probability",
+                         (F.col("law_category") == F.col("predicted")).alias("correct"))
+
+
+INCIDENT_FEATURES = ["premises", "location", "borough", "precinct", "hour", "month"]
+
+
+def law_category_model_metrics(incidents: DataFrame, test_year: int = 2016) -> DataFrame:
+    """Precision and recall per law category on the incidents of ``test_year``, learned from the
+    years before.
+
+    Incidents without a reviewed category are left out. Premises are compared in upper case without
+    outer spaces.
+    """
+    text = [F.col(c).cast("string").alias(c) for c in INCIDENT_FEATURES if c != "premises"]
+    data = stored(incidents.where("law_category is not null")
+                  .select("law_category", "year", F.upper(F.trim("premises")).alias("premises"), *text))
+    scored = predict_law_category(data.where(F.col("year") < test_year), data.where(F.col("year") == test_year),
+                                  INCIDENT_FEATURES)
+    pairs = scored.groupBy("law_category", "predicted").agg(F.count("*").alias("n"))
+    same = F.when(F.col("law_category") == F.col("predicted"), F.col("n")).otherwise(0)
+    none = F.lit(0).cast("bigint")
+    sides = (pairs.select("law_category", F.col("n").alias("a"), none.alias("p"), same.alias("c"))
+             .unionByName(pairs.select(F.col("predicted").alias("law_category"), none.alias("a"), F.col("n").alias("p"), none.alias("c"))))
+    totals = sides.groupBy("law_category").agg(F.sum("a").alias("n_actual"), F.sum("p").alias("n_predicted"), F.sum("c").alias("n_correct"))
+    return totals.select("*", F.try_divide("n_correct", "n_predicted").alias("precision"),
+                         F.try_divide("n_correct", "n_actual").alias("recall"))
 
 
 def law_category_accuracy(scored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from blotter.operators import reports as R
 from blotter.operators import spatial as SP
 from blotter.plans import reference_sql as S
 from blotter.plans.inputs import typed
-from blotter.sources.tables import read_poverty_rates, read_temperatures
+from blotter.sources.tables import read_poverty_rates, read_table, read_temperatures
 
 
 def monthly_temperature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,11 @@ def law_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.law_category_model(typed(spark, data_dir))
 
 
+def law_category_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the law-category classifier on the latest year of reviewed incidents."""
+    return M.law_category_model_metrics(read_table(spark, data_dir, "reviewed_incidents"))
+
+
 def law_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the law-category classifier beside the majority-class baseline."""
     return M.law_category_accuracy(M.law_category_model(typed(spark, data_dir)))
@@ -76,6 +81,7 @@ JOBS = [
     "hotspot_clusters",
     "law_category_metrics",
     "law_category_model",
+    "law_category_model_metrics",
     "monthly_count_forecast",
     "borough_poverty_counts",
     "monthly_temperature_counts",
