@@ -97,9 +97,33 @@ def test_restart_neither_loses_nor_repeats(spark, tiny, chunks, tmp_path):
     assert _collect(D.borough_year_counts(spark, out)) == _collect(D.borough_year_counts(spark, single))
 
 
+def test_smaller_number_arriving_later_wins(spark, tiny, tmp_path):
+    """The same made-up line first as number 50, after a restart as 10, then as 70."""
+    line = read_complaint_lines(spark, tiny).join(
+        S.stream_clean_deliveries(spark, tiny).select("line_no").limit(1), "line_no").cache()
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    counts = []
+    for at, number in enumerate((50, 10, 70)):
+        _write_parts(spark, [line.withColumn("line_no", F.lit(number).cast("bigint"))], folder, start=at)
+        _run(spark, tiny, folder, out)
+        counts.append(_collect(D.borough_year_counts(spark, out)))
+    assert [r.line_no for r in D.cleaned_deliveries(spark, out).collect()] == [10]
+    assert counts[0] == counts[1] == counts[2] and counts[0][0][2] == 1
+
+
+def test_damaged_counts_are_an_error(spark, tmp_path):
+    folder = tmp_path / "out" / "counts"
+    assert D.borough_year_counts(spark, str(tmp_path / "out")).count() == 0
+    (folder / "v=3").mkdir(parents=True)
+    (folder / "stray").mkdir()
+    (folder / "v=3" / "part-0.parquet").write_text("made-up damage")
+    with pytest.raises(Exception):
+        D.borough_year_counts(spark, str(tmp_path / "out")).count()
+
+
 def test_stream_jobs_match_reference_sql(spark, small):
     con = reference.connect(small)
-    for name in ("stream_clean_deliveries", "stream_borough_year_counts"):
+    for name in ("stream_clean_deliveries", "stream_borough_year_counts", "rejected_complaint_lines"):
         cols, got = reference.spark_rows(getattr(S, name)(spark, small))
         want = reference.sql_rows(con, getattr(S, f"{name.upper()}_SQL"), cols)
         assert got == want, reference.diff(got, want)
