@@ -71,12 +71,22 @@ class Passages:
     def symbols(self, texts: Slice) -> Words:
         return texts.words() if self.unit == "words" else texts.bytes()
 
-    def content(self, texts: Slice, symbols: Words, first: int, last: int) -> bytes:
-        """Symbols ``first`` to ``last - 1`` as bytes, words joined by one space."""
+    def flat(self, texts: Slice, symbols: Words) -> tuple[np.ndarray, np.ndarray]:
+        """All symbols one after the other, each word with a space behind it, and where each starts."""
         if self.unit == "bytes":
-            return texts.data[first:last].tobytes()
-        return b" ".join(texts.data[a:b].tobytes() for a, b in zip(symbols.start[first:last], symbols.end[first:last]))
+            return texts.data, np.arange(len(texts.data) + 1)
+        size = symbols.end - symbols.start
+        start = np.concatenate([[0], np.cumsum(size + 1)])
+        out = np.full(start[-1], 0x20, dtype=np.uint8)
+        # Where the bytes of word i move by: from their place in the texts to the one here.
+        at = np.arange(size.sum()) + np.repeat(symbols.start - np.cumsum(size) + size, size)
+        out[at + np.repeat(start[:-1] - symbols.start, size)] = texts.data[at]
+        return out, start
 
+    @property
+    def gap(self) -> int:
+        """Bytes behind the last symbol of a stretch that don't belong to it."""
+        return int(self.unit == "words")
 
 
 @dataclass
@@ -156,13 +166,15 @@ def _bodies(wanted: Passages, batch: pa.RecordBatch) -> Iterator[tuple[int, int,
     for part in slices(batch["text"], SLICE_BYTES):
         symbols = wanted.symbols(part)
         begin = np.searchsorted(symbols.text, np.arange(part.n + 1))
+        flat, at = wanted.flat(part, symbols)
+        flat, at = flat.tobytes(), at.tolist()
         rows = batch.slice(part.first, part.n)
         for i, (doc_id, places) in enumerate(zip(rows["doc_id"].to_pylist(), rows["places"].to_pylist())):
             for place in places:
                 start, windows = divmod(place["place"], PLACE)
                 first = int(begin[i]) + start
                 last = min(first + windows + wanted.k - 1, int(begin[i + 1]))
-                yield place["route"], doc_id, start, wanted.content(part, symbols, first, last)
+                yield place["route"], doc_id, start, flat[at[first]:at[last] - wanted.gap]
 
 
 def _name(content: bytes) -> int:
@@ -272,15 +284,11 @@ def _trimmed(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 gone = np.cumsum(depth[:-1]) > 0
                 starts = gone.copy()
                 starts[1:] &= ~gone[:-1] | (symbols.text[1:] != symbols.text[:-1])
-                kept = []
-                for i in range(part.n):
-                    own = slice(begin[i], begin[i + 1])
-                    stay = ~gone[own]
-                    if wanted.unit == "bytes":
-                        kept.append(part.data[own][stay].tobytes())
-                    else:
-                        text = part.data
-                        kept.append(b" ".join([text[a:b].tobytes() for a, b in zip(symbols.start[own][stay].tolist(), symbols.end[own][stay].tolist())]))
+                flat, at = wanted.flat(part, symbols)
+                stays = np.repeat(~gone, np.diff(at))
+                left = flat[stays].tobytes()
+                ends = np.concatenate([[0], np.cumsum(stays)])[at[begin]].tolist()
+                kept = [left[a:max(a, b - wanted.gap)] for a, b in zip(ends, ends[1:])]
                 sums = [np.bincount(symbols.text[mask], minlength=part.n) for mask in (gone, starts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(part.first, part.n), pa.array(size), pa.array(sums[0]), pa.array(sums[1]), pa.array(kept, pa.binary())],

@@ -13,7 +13,7 @@ from blotter.llm.passages import Body, Cover, Passages, trim
 from blotter.llm.suffixes import SuffixAutomaton
 
 LEAST_WORDS = 13
-GRAM_WORDS = 5
+GRAM_WORDS = 4
 
 
 def match_earlier(routes: list[list[Body]], wanted: Passages) -> list[list[Cover]]:
