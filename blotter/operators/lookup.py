@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Lookups up to this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# ... unless their values take more bytes than this as text.
+BROADCAST_BYTES = 64 << 20
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -46,13 +48,15 @@ def stored(df: DataFrame) -> DataFrame:
 
 def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                       materialize: bool = False) -> DataFrame:
-    """Return ``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
+    """Return ``lookup`` marked for broadcast when it has at most ``max_rows`` rows and
+    ``BROADCAST_BYTES`` bytes.
 
     ``materialize`` stores a derived lookup first so that counting it and joining it do not
     compute it twice.
     """
     if materialize:
         lookup = stored(lookup)
-    n = lookup.count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in lookup.columns), F.lit(0))
+    n, n_bytes = lookup.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(lookup) if n <= max_rows and n_bytes <= BROADCAST_BYTES else lookup
 

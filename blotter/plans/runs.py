@@ -10,6 +10,9 @@ again leaves the same files as one clean run.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,9 @@ from blotter.operators import cleaning as K
 from blotter.operators import explore as E
 from blotter.operators import quality as Q
 from blotter.operators import reports as R
-from blotter.operators.lookup import stored
+from blotter.operators.lookup import ensure_checkpoint_dir, stored
 from blotter.operators.upsert import upsert_latest
-from blotter.plans.inputs import lookups_for, records
+from blotter.plans.inputs import cleaned, lookups_for, records
 from blotter.schema import COLUMNS
 from blotter.sources import sinks
 from blotter.sources.tables import read_housing_list, read_poverty_rates, read_precincts, read_temperatures
@@ -74,7 +77,8 @@ def run_column_check(spark: SparkSession, data_dir: str, column: str, out_dir: s
 # Reports written as one file, with the columns that order its rows; the others go by group.
 PLAIN_REPORTS = {
     R.count_by_year: ["year"], R.count_by_month: ["month"], R.count_by_weekday: ["day_index"],
-    R.count_by_daypart: ["daypart"], R.summary_counts: ["dimension", "value"], R.report_delay_buckets: ["year", "bucket"],
+    R.count_by_daypart: ["daypart"], R.count_by_status: ["status"], R.count_by_law_category: ["law_category"],
+    R.count_by_borough: ["borough"], R.count_by_location: ["location"], R.summary_counts: ["dimension", "value"], R.report_delay_buckets: ["year", "bucket"],
     R.borough_law_year_cube: ["borough", "law_category", "year"], R.precinct_year_change: ["borough", "precinct", "year"],
     R.top_jurisdictions: ["rank"], R.top_location_premises: ["rank"], R.top_parks: ["rank"], R.bottom_parks: ["rank"],
     R.period_comparison_report: ["borough", "precinct", "offense"], E.point_density_grid: None,
@@ -118,6 +122,36 @@ def run_reports(spark: SparkSession, data_dir: str, cleaned_table: str, out_dir:
         sinks.sink_report_csv(report, f"{out_dir}/{name}", order)
 
 
+def stack_counts(reports: dict[str, DataFrame]) -> DataFrame:
+    """All count reports in one table: ``report``, its other columns as text in ``labels``, and ``n``."""
+    stacked = [df.select(F.lit(name).alias("report"),
+                         F.array(*[F.col(c).cast("string") for c in df.columns if c != "n"]).alias("labels"), "n")
+               for name, df in reports.items()]
+    return reduce(DataFrame.unionByName, stacked)
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every report over the cleaned complaints and return all counts and rankings stacked.
+
+    The files go to a new folder under the session's checkpoint folder.
+    """
+    folder = f"{ensure_checkpoint_dir(spark)}/reports-{uuid.uuid4().hex}"
+    cleaned(spark, data_dir).write.parquet(f"{folder}/cleaned_table")
+    run_reports(spark, data_dir, f"{folder}/cleaned_table", f"{folder}/reports")
+    typed = spark.read.parquet(f"{folder}/reports/typed").drop("report_year")
+    counts = {r.__name__: r(typed) for r in [*PLAIN_REPORTS, *GROUPED_REPORTS, R.top_offenses_by_year]
+              if r.__name__.startswith(("count_by_", "top_", "bottom_"))
+              or r in (R.precinct_year_counts, R.report_delay_buckets, R.borough_law_year_cube)}
+    names = C.housing_names(read_housing_list(spark, data_dir))
+    return stack_counts(counts | {"count_by_housing_development": R.count_by_housing_development(typed, names)})
+
+
+# The jobs this module offers.
+JOBS = [
+    "publish_reports",
+]
+
+
 def replace_cleaned_table(merged: DataFrame, out_dir: str) -> str:
     """Write ``merged`` in place of the cleaned table of ``out_dir`` and return its folder.
 
