@@ -8,6 +8,8 @@ always take the same route. Neighbouring windows with the same route form one se
 2. Where all segments of a route are equal, all their windows are shared. Nothing is left to find.
 3. Where they differ, the segments' contents are fetched, equal ones are combined, and a matcher
    compares what is left of each route: a suffix automaton over words or a suffix array over bytes.
+   A route with more segments than one matcher can hold is dealt again, each window by a hash of its
+   whole content. All that meets then is equal, so these windows are settled by counting, too.
 4. Each document gets the ranges found in it and is trimmed.
 
 A passage in a third of all documents is counted before the shuffle and reaches its matcher once
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.texts import RunHashes, Slice, Words, slices
+from blotter.llm.texts import RunHashes, Slice, Words, mix, slices
 
 # Texts of so many bytes are hashed at once.
 SLICE_BYTES = 500_000
@@ -35,6 +37,8 @@ SLICE_BYTES = 500_000
 PLACE = 1 << 22
 # Hashes are moved without their last bits. Routes that meet by chance are told apart by content.
 SPARE_BITS = np.uint64(16)
+# Symbols of one route that a matcher holds at most.
+MOST_SYMBOLS = 500_000
 
 
 class Body(NamedTuple):
@@ -83,6 +87,11 @@ class Passages:
         out[at + np.repeat(start[:-1] - symbols.start, size)] = texts.data[at]
         return out, start
 
+    @property
+    def most_segments(self) -> int:
+        """Segments of a route that go to one matcher; few are longer than two windows that share a run."""
+        return max(MOST_SYMBOLS // (2 * self.k - self.gram), 1)
+
     @property
     def gap(self) -> int:
         """Bytes behind the last symbol of a stretch that don't belong to it."""
@@ -162,7 +171,7 @@ def _marks(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def _bodies(wanted: Passages, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
-    """Route, document, start and content of every segment whose content is asked for."""
+    """Route, document, start and content of every segment that goes to a matcher."""
     for part in slices(batch["text"], SLICE_BYTES):
         symbols = wanted.symbols(part)
         begin = np.searchsorted(symbols.text, np.arange(part.n + 1))
@@ -171,12 +180,38 @@ def _bodies(wanted: Passages, batch: pa.RecordBatch) -> Iterator[tuple[int, int,
         rows = batch.slice(part.first, part.n)
         for i, (doc_id, places) in enumerate(zip(rows["doc_id"].to_pylist(), rows["places"].to_pylist())):
             for place in places:
+                if place["route"] is None:
+                    continue
                 start, windows = divmod(place["place"], PLACE)
                 first = int(begin[i]) + start
                 last = min(first + windows + wanted.k - 1, int(begin[i + 1]))
                 yield place["route"], doc_id, start, flat[at[first]:at[last] - wanted.gap]
 
 
+def _windows(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every window of the segments without a route, named by 128 bits of its content."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], SLICE_BYTES):
+                symbols = wanted.symbols(part)
+                begin = np.searchsorted(symbols.text, np.arange(part.n))
+                places = batch["places"].slice(part.first, part.n)
+                owner = np.repeat(np.arange(part.n), np.asarray(places.value_lengths()))
+                flat = places.flatten()
+                crowded = np.asarray(flat.field("route").is_null())
+                owner = owner[crowded]
+                start, windows = np.divmod(np.asarray(flat.field("place"))[crowded], PLACE)
+                owner = np.repeat(owner, windows)
+                start = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(len(owner))
+                at = begin[owner] + start
+                names = [RunHashes(h).of(at, at + wanted.k).view(np.int64)
+                         for h in (symbols.hash, mix(symbols.hash ^ np.uint64(0x5851F42D4C957F2D)))]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, names), batch["doc_id"].slice(part.first, part.n).take(pa.array(owner)), pa.array(start)],
+                    ["window", "check", "doc_id", "start"])
+    return run
+
+
 def _name(content: bytes) -> int:
     """64 bits that tell the segments of one route apart."""
     return int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little", signed=True)
@@ -249,13 +284,16 @@ def shared_ranges(rows: DataFrame, wanted: Passages) -> DataFrame:
     else:
         routes = routes.where("n > 1 or inner").withColumn("differ", F.expr("low <> high or inner"))
     # Both branches below read the same columns, so that routes and marks are moved once.
-    placed = (marks.select("route", "doc_id", "place").join(routes.select("route", "first", "differ"), "route")
+    # Segments of crowded routes go on without their route.
+    routes = routes.withColumn("how", F.expr(f"case when not differ then 'same' when n > {wanted.most_segments} then 'crowded' else 'matched' end"))
+    placed = (marks.select("route", "doc_id", "place").join(routes.select("route", "first", "how"), "route")
               .where("first <= doc_id"))
     start, windows = F.expr(f"place div {PLACE}"), F.col("place") % PLACE
-    same = (placed.where(~F.col("differ") & ((F.col("first") < F.col("doc_id")) if wanted.earlier else F.lit(True)))
+    same = (placed.where((F.col("how") == "same") & ((F.col("first") < F.col("doc_id")) if wanted.earlier else F.lit(True)))
             .select("doc_id", start.alias("low"), (start + windows + wanted.k - 1).alias("high")))
 
-    open_ = placed.where("differ").groupBy("doc_id").agg(F.collect_list(F.struct("route", "place")).alias("places"))
+    route = F.when(F.col("how") == "matched", F.col("route")).alias("route")
+    open_ = placed.where("how <> 'same'").groupBy("doc_id").agg(F.collect_list(F.struct(route, "place")).alias("places"))
     asked = rows.join(open_, "doc_id")
     matched = (asked.mapInArrow(_contents(wanted), "route bigint, body binary, first bigint, places bigint")
                .repartition("route").sortWithinPartitions("route", "first")
@@ -264,7 +302,14 @@ def shared_ranges(rows: DataFrame, wanted: Passages) -> DataFrame:
               .join(matched, ["route", "name"]).select("doc_id", "start", F.explode("covers").alias("cover"))
               .where("cover.after is null or cover.after < doc_id")
               .select("doc_id", (F.col("start") + F.col("cover.low")).alias("low"), (F.col("start") + F.col("cover.high")).alias("high")))
-    return same.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+
+    windows = (asked.where(F.exists("places", lambda p: p["route"].isNull()))
+               .mapInArrow(_windows(wanted), "window bigint, check bigint, doc_id bigint, start bigint"))
+    known = (windows.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+             .where("first < last" if wanted.earlier else "n > 1").select("window", "check", "first"))
+    counted = (windows.join(known, ["window", "check"]).where("first < doc_id" if wanted.earlier else "true")
+               .select("doc_id", F.col("start").alias("low"), (F.col("start") + wanted.k).alias("high")))
+    return same.unionByName(partly).unionByName(counted).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
 
 
 def _trimmed(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from builders import ODD_TEXTS, documents, prose
 
-from blotter.llm import repeats, substrings
+from blotter.llm import passages, repeats, substrings
 from blotter.llm.suffixes import SuffixAutomaton, suffix_array
 
 
@@ -47,7 +47,14 @@ def shared_texts():
     return texts
 
 
-def test_earlier_passages_match_brute_force(spark):
+@pytest.fixture(params=["matched", "crowded"])
+def held(request, monkeypatch):
+    """Most segments of a route fit a matcher, or hardly any do and no matcher gets more."""
+    if request.param == "crowded":
+        monkeypatch.setattr(passages, "MOST_SYMBOLS", 500)
+
+
+def test_earlier_passages_match_brute_force(spark, held):
     texts = shared_texts()
     first = {}
     expected = []
@@ -63,7 +70,7 @@ def test_earlier_passages_match_brute_force(spark):
 
 
 @pytest.mark.parametrize("least", [40, 100])
-def test_repeated_strings_match_brute_force(spark, least):
+def test_repeated_strings_match_brute_force(spark, held, least):
     texts = [(t or "").encode() for t in shared_texts()]
     count = Counter(t[i:i + least] for t in texts for i in range(len(t) - least + 1))
     expected = []
@@ -84,3 +91,16 @@ def test_repeated_rows_and_empty_table(spark):
     assert [r.n_removed for r in substrings.without_earlier_passages(twice).collect()] == [0, 0]
     assert all(r.n_removed == r.n_symbols for r in repeats.without_repeated_strings(twice, 100).collect())
     assert repeats.without_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_no_matcher_gets_a_crowded_route(spark, monkeypatch):
+    monkeypatch.setattr(passages, "MOST_SYMBOLS", 220)
+
+    def match(routes, wanted):
+        assert max(map(len, routes)) <= 10
+        return substrings.match_earlier(routes, wanted)
+
+    # One passage with different words around it in every text.
+    docs = documents(spark, [f"{prose(i, 20)} {prose(99, 30)} {prose(i + 50, 20)}" for i in range(40)])
+    found = passages.trim(docs, passages.Passages(13, 4, "words", True, match)).collect()
+    assert sorted((r.doc_id, r.n_removed >= 30) for r in found) == [(i, i > 0) for i in range(40)]
