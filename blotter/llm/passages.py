@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.texts import RunHashes, Slice, Words, mix, slices
+from blotter.operators.lookup import checked_broadcast
 
 # Texts of so many bytes are hashed at once.
 SLICE_BYTES = 500_000
@@ -151,6 +152,11 @@ def cut(grams: np.ndarray, text: np.ndarray, k: int, gram: int) -> Segments:
     return Segments(least[first], text[first], first, length[kept], inner[kept])
 
 
+def _owners(batch: pa.RecordBatch, part: Slice, text: np.ndarray) -> list[pa.Array]:
+    """``doc_id`` and ``version`` of the texts numbered ``text`` in ``part``."""
+    return [batch[name].slice(part.first, part.n).take(pa.array(text)) for name in ("doc_id", "version")]
+
+
 def _marks(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,29 +169,29 @@ def _marks(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 begin = np.searchsorted(symbols.text, np.arange(part.n))
                 keys = hashes.of(found.start, found.start + found.windows + wanted.k - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((found.route >> SPARE_BITS).view(np.int64)), batch["doc_id"].slice(part.first, part.n).take(pa.array(found.text)),
+                    [pa.array((found.route >> SPARE_BITS).view(np.int64)), *_owners(batch, part, found.text),
                      pa.array((found.start - begin[found.text]) * PLACE + found.windows),
                      pa.array((keys >> SPARE_BITS).view(np.int64)), pa.array(found.inner)],
-                    ["route", "doc_id", "place", "key", "inner"])
+                    ["route", "doc_id", "version", "place", "key", "inner"])
     return run
 
 
-def _bodies(wanted: Passages, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
-    """Route, document, start and content of every segment that goes to a matcher."""
+def _bodies(wanted: Passages, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Route, document, version, start and content of every segment that goes to a matcher."""
     for part in slices(batch["text"], SLICE_BYTES):
         symbols = wanted.symbols(part)
         begin = np.searchsorted(symbols.text, np.arange(part.n + 1))
         flat, at = wanted.flat(part, symbols)
         flat, at = flat.tobytes(), at.tolist()
         rows = batch.slice(part.first, part.n)
-        for i, (doc_id, places) in enumerate(zip(rows["doc_id"].to_pylist(), rows["places"].to_pylist())):
+        for i, (doc_id, version, places) in enumerate(zip(*[rows[c].to_pylist() for c in ("doc_id", "version", "places")])):
             for place in places:
                 if place["route"] is None:
                     continue
                 start, windows = divmod(place["place"], PLACE)
                 first = int(begin[i]) + start
                 last = min(first + windows + wanted.k - 1, int(begin[i + 1]))
-                yield place["route"], doc_id, start, flat[at[first]:at[last] - wanted.gap]
+                yield place["route"], doc_id, version, start, flat[at[first]:at[last] - wanted.gap]
 
 
 def _windows(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -207,8 +213,8 @@ def _windows(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 names = [RunHashes(h).of(at, at + wanted.k).view(np.int64)
                          for h in (symbols.hash, mix(symbols.hash ^ np.uint64(0x5851F42D4C957F2D)))]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, names), batch["doc_id"].slice(part.first, part.n).take(pa.array(owner)), pa.array(start)],
-                    ["window", "check", "doc_id", "start"])
+                    [*map(pa.array, names), *_owners(batch, part, owner), pa.array(start)],
+                    ["window", "check", "doc_id", "version", "start"])
     return run
 
 
@@ -225,8 +231,8 @@ def _table(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.
 def _instances(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(route, _name(body), doc_id, start) for route, doc_id, start, body in _bodies(wanted, batch)]
-            yield _table(rows, ["route", "name", "doc_id", "start"], [pa.int64()] * 4)
+            rows = [(route, _name(body), doc_id, version, start) for route, doc_id, version, start, body in _bodies(wanted, batch)]
+            yield _table(rows, ["route", "name", "doc_id", "version", "start"], [pa.int64()] * 5)
     return run
 
 
@@ -235,7 +241,7 @@ def _contents(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict[tuple[int, bytes], tuple[int, int]] = {}
-            for route, doc_id, _, body in _bodies(wanted, batch):
+            for route, doc_id, _, _, body in _bodies(wanted, batch):
                 first, places = known.get((route, body), (doc_id, 0))
                 known[route, body] = (min(first, doc_id), places + 1)
             yield _table([(*key, *value) for key, value in known.items()], ["route", "body", "first", "places"],
@@ -274,8 +280,9 @@ def _matched(wanted: Passages, at_once: int = 200_000) -> Callable[[Iterator[pa.
 
 
 def shared_ranges(rows: DataFrame, wanted: Passages) -> DataFrame:
-    """``doc_id, ranges`` with the shared symbol ranges of every document that has any."""
-    marks = rows.mapInArrow(_marks(wanted), "route bigint, doc_id bigint, place bigint, key bigint, inner boolean")
+    """``doc_id, version, ranges`` with the shared symbol ranges of every text that has any."""
+    text = ["doc_id", "version"]
+    marks = rows.mapInArrow(_marks(wanted), "route bigint, doc_id bigint, version bigint, place bigint, key bigint, inner boolean")
     routes = marks.groupBy("route").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"),
         F.min("key").alias("low"), F.max("key").alias("high"), F.max("inner").alias("inner"))
@@ -286,30 +293,30 @@ def shared_ranges(rows: DataFrame, wanted: Passages) -> DataFrame:
     # Both branches below read the same columns, so that routes and marks are moved once.
     # Segments of crowded routes go on without their route.
     routes = routes.withColumn("how", F.expr(f"case when not differ then 'same' when n > {wanted.most_segments} then 'crowded' else 'matched' end"))
-    placed = (marks.select("route", "doc_id", "place").join(routes.select("route", "first", "how"), "route")
+    placed = (marks.select("route", *text, "place").join(routes.select("route", "first", "how"), "route")
               .where("first <= doc_id"))
     start, windows = F.expr(f"place div {PLACE}"), F.col("place") % PLACE
     same = (placed.where((F.col("how") == "same") & ((F.col("first") < F.col("doc_id")) if wanted.earlier else F.lit(True)))
-            .select("doc_id", start.alias("low"), (start + windows + wanted.k - 1).alias("high")))
+            .select(*text, start.alias("low"), (start + windows + wanted.k - 1).alias("high")))
 
     route = F.when(F.col("how") == "matched", F.col("route")).alias("route")
-    open_ = placed.where("how <> 'same'").groupBy("doc_id").agg(F.collect_list(F.struct(route, "place")).alias("places"))
-    asked = rows.join(open_, "doc_id")
+    open_ = placed.where("how <> 'same'").groupBy(*text).agg(F.collect_list(F.struct(route, "place")).alias("places"))
+    asked = rows.join(open_, text)
     matched = (asked.mapInArrow(_contents(wanted), "route bigint, body binary, first bigint, places bigint")
                .repartition("route").sortWithinPartitions("route", "first")
                .mapInArrow(_matched(wanted), "route bigint, name bigint, covers array<struct<low:bigint,high:bigint,after:bigint>>"))
-    partly = (asked.mapInArrow(_instances(wanted), "route bigint, name bigint, doc_id bigint, start bigint")
-              .join(matched, ["route", "name"]).select("doc_id", "start", F.explode("covers").alias("cover"))
+    partly = (asked.mapInArrow(_instances(wanted), "route bigint, name bigint, doc_id bigint, version bigint, start bigint")
+              .join(matched, ["route", "name"]).select(*text, "start", F.explode("covers").alias("cover"))
               .where("cover.after is null or cover.after < doc_id")
-              .select("doc_id", (F.col("start") + F.col("cover.low")).alias("low"), (F.col("start") + F.col("cover.high")).alias("high")))
+              .select(*text, (F.col("start") + F.col("cover.low")).alias("low"), (F.col("start") + F.col("cover.high")).alias("high")))
 
     windows = (asked.where(F.exists("places", lambda p: p["route"].isNull()))
-               .mapInArrow(_windows(wanted), "window bigint, check bigint, doc_id bigint, start bigint"))
+               .mapInArrow(_windows(wanted), "window bigint, check bigint, doc_id bigint, version bigint, start bigint"))
     known = (windows.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
              .where("first < last" if wanted.earlier else "n > 1").select("window", "check", "first"))
     counted = (windows.join(known, ["window", "check"]).where("first < doc_id" if wanted.earlier else "true")
-               .select("doc_id", F.col("start").alias("low"), (F.col("start") + wanted.k).alias("high")))
-    return same.unionByName(partly).unionByName(counted).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+               .select(*text, F.col("start").alias("low"), (F.col("start") + wanted.k).alias("high")))
+    return same.unionByName(partly).unionByName(counted).groupBy(*text).agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
 
 
 def _trimmed(wanted: Passages) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -346,13 +353,20 @@ def trim(docs: DataFrame, wanted: Passages) -> DataFrame:
 
     Returns ``doc_id, n_symbols, n_removed, n_spans, kept``: symbols before, symbols removed, the
     unbroken stretches they formed, and what is left as UTF-8 (words joined by one space). Windows
-    are judged on the texts as they came in. Null counts as empty. A doc_id names one text; rows
-    that repeat both are trimmed alike.
+    are judged on the texts as they came in. Null counts as empty. Texts that share a doc_id, or have
+    none, are trimmed each by what is found in it; none of them is earlier than the others.
     """
     # Without nulls in the key, both joins with the texts see the same rows, and move them once.
     no_id = F.lit(-(1 << 63))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), no_id).alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
-    left = (rows.join(shared_ranges(rows, wanted), "doc_id", "left")
+    # Few ids name several texts. Only those texts need a version; zeros take hardly any room when moved.
+    digest = F.xxhash64("text")
+    several = checked_broadcast(
+        rows.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+        .where("low <> high").select("doc_id", F.lit(True).alias("several")), materialize=True)
+    rows = (rows.join(several, "doc_id", "left")
+            .select("doc_id", F.when(F.col("several"), digest).otherwise(0).alias("version"), "text"))
+    left = (rows.join(shared_ranges(rows, wanted), ["doc_id", "version"], "left")
             .mapInArrow(_trimmed(wanted), "doc_id bigint, n_symbols bigint, n_removed bigint, n_spans bigint, kept binary"))
     return left.withColumn("doc_id", F.nullif(F.col("doc_id"), no_id))

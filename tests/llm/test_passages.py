@@ -104,3 +104,15 @@ def test_no_matcher_gets_a_crowded_route(spark, monkeypatch):
     docs = documents(spark, [f"{prose(i, 20)} {prose(99, 30)} {prose(i + 50, 20)}" for i in range(40)])
     found = passages.trim(docs, passages.Passages(13, 4, "words", True, match)).collect()
     assert sorted((r.doc_id, r.n_removed >= 30) for r in found) == [(i, i > 0) for i in range(40)]
+
+
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_under_one_id_keep_their_own_words(spark, held, shared_id):
+    passage = prose(99, 30)
+    texts = [f"{passage} {prose(1, 40)}", prose(2, 90), f"{prose(3, 20)} {passage}", "short"]
+    rows = [(shared_id, t) for t in texts] + [(9, f"{prose(4, 20)} {passage} {prose(5, 20)}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((r.n_symbols, r.n_removed) for r in substrings.without_earlier_passages(docs).collect())
+    assert found == [(1, 0), (50, 0), (70, 0), (70, 30), (90, 0)]
+    kept = {bytes(r.kept).decode() for r in repeats.without_repeated_strings(docs, 60).collect()}
+    assert {texts[1], "short"} < kept and not any(passage in k for k in kept)
