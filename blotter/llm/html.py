@@ -40,6 +40,8 @@ SECTIONS = frozenset("article main section div nav header footer aside form ul o
 # Open elements that a new one of the same group closes.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# What can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # What such an implied end doesn't reach beyond.
 SCOPES = SECTIONS | {"body", "html", "td", "th", "blockquote"}
 
@@ -109,6 +111,8 @@ class Page:
         return self.open[-1][1] if self.open else 0
 
     def tag_started(self, tag: str, attrs: list[tuple[str, str]]) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head(tag)
         if tag in ("html", "body"):
             return
         if tag in CLOSES:
@@ -140,6 +144,12 @@ class Page:
         self.links += tag == "a"
         self.open.append((tag if not hidden else tag + " hidden", section))
 
+    def _leave_head(self, tag: str = "") -> None:
+        """End an open head before what can't stand in it; ``body`` ends an open noscript there, too."""
+        names = [name.split(" ")[0] for name, _ in self.open[-2:]]
+        if names[-1:] == ["head"] or (tag == "body" and names == ["head", "noscript"]):
+            self._pop(len(self.open) - 1 - (names[-1] != "head"))
+
     def _imply_end(self, ended: set[str]) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             tag = self.open[at][0]
@@ -167,6 +177,8 @@ class Page:
                 return
 
     def text_found(self, data: str) -> None:
+        if self.silent and data.strip():
+            self._leave_head()
         if self.silent:
             return
         if "&" in data:

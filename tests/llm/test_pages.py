@@ -47,3 +47,11 @@ def test_deep_and_unclosed_markup(spark):
     rows = html.extract_text(pages).collect()
     assert len(rows) == 3 and all(r.n_chars == len(r.text) for r in rows)
     assert html.extract_text(pages.limit(0)).count() == 0
+
+
+def test_head_without_end_tag():
+    model = html.fit_sections()
+    head = "<html><head><meta charset=utf-8><title>T</title><script>var x;</script><style>p{}</style>\n"
+    pages = [head + rest for rest in ("<body><p>Text.</p>", "<p>Text.</p>", "Text.", "<noscript><link href=x><body><p>Text.</p>",
+                                      "</head><body><p>Text.</p>")]
+    assert html.main_text(pages, model) == ["Text."] * 5
