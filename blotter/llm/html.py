@@ -60,9 +60,10 @@ CONTENT_WORDS = frozenset("""
 _SPLIT = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-# Comments and declarations, then tags; a page cut off within one of them ends there.
+# Comments and declarations, then tags; a page cut off within one of them ends there. Quotes only
+# protect what a tag could end at if they open an attribute's value.
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+(?:>|\Z)
-    | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    | <(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+)*+)>
     | <(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)""", re.DOTALL | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 # Elements whose content has no tags; it ends at their own end tag only.

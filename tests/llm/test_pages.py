@@ -55,3 +55,9 @@ def test_head_without_end_tag():
     pages = [head + rest for rest in ("<body><p>Text.</p>", "<p>Text.</p>", "Text.", "<noscript><link href=x><body><p>Text.</p>",
                                       "</head><body><p>Text.</p>")]
     assert html.main_text(pages, model) == ["Text."] * 5
+
+
+def test_stray_quotes_do_not_swallow_text():
+    # The slips in these tags are made up.
+    page = html.Page("""<p><a href="x"">one</a> <a href="y"">two</a> <b it's>three</b> <b title='>' id = ">">four</b> <i a=b"c>five</i> it's""")
+    assert page.text(np.array([True] * len(page.tags))) == "one two three four five it's"
