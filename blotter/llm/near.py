@@ -190,11 +190,12 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = THRE
 
     ``component_id`` is the smallest doc_id that links lead to, and that document is kept. A null
     text, or one without words, has no shingles and stays by itself. Rows that share a doc_id count
-    as one document where they have equal sets.
+    as one document where they have equal sets. A row without a doc_id can't be named by others: it is
+    kept by itself, with a null ``component_id``.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = stored(rows.mapInArrow(_sketch(k), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"))
-    classes = (sketched.where("n_shingles > 0").groupBy("set_key")
+    classes = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
                .select("set_key", F.col("first.doc_id").alias("first_id"), "first.n_shingles", "first.bands"))
     bands = classes.select("first_id", F.explode("bands").alias("band"))
@@ -216,7 +217,7 @@ def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = THRE
 
     named = (classes.select("set_key", "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("set_key", F.coalesce("component", "first_id").alias("component_id")))
-    component = F.coalesce("component_id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (sketched.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")))
 

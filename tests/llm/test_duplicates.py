@@ -94,6 +94,15 @@ def test_near_filter_keeps_the_first_document(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3]
 
 
+def test_rows_without_id_leave_copies_linked(spark):
+    text = prose(3, 100)
+    docs = spark.createDataFrame([(None, text), (4, text), (2, text), (3, text + " tail"), (None, text)], "doc_id bigint, text string")
+    found = near.near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found if r.doc_id) == [(2, 2, True), (3, 2, False), (4, 2, False)]
+    assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)] * 2
+    assert sorted(r.doc_id or 0 for r in near.without_near_duplicates(docs).collect()) == [0, 0, 2]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     assert exact.exact_duplicates(docs).count() == 0
