@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact, html, licenses, mixing, near, packing, quality, repeats, substrings, toxicity
+from blotter.llm import (
+    audit,
+    bytepairs,
+    exact,
+    html,
+    licenses,
+    manifest,
+    mixing,
+    near,
+    packing,
+    quality,
+    repeats,
+    substrings,
+    toxicity,
+)
 from blotter.sources.tables import read_table
 
 
@@ -78,3 +92,33 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeats.without_repeated_strings(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vocabulary(name: str = bytepairs.VOCABULARY) -> bytes:
+    """Content of a rank file in the folder named by ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ranks = vocabulary()
+    encoded = bytepairs.encode_texts(read_table(spark, data_dir, "documents"), ranks, keep=["doc_id"])
+    return bytepairs.decode_texts(encoded, ranks).select(
+        "row.doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in each of their orders, per language."""
+    return audit.filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against texts some of which were lower-cased on the way."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    received = F.when(tampered, manifest.leaf_hash(columns, text=manifest.lower_cased("text")))
+    proofs = manifest.merkle_manifest(read_table(spark, data_dir, "documents"), columns, received=received)
+    return proofs.select("doc_id", "leaf", "subroot", "root",
+                         F.sha2(manifest.proof_text("path"), 256).alias("proof_sha256"), "folded_root", "verified")
