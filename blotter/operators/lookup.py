@@ -10,6 +10,7 @@ broadcast. A larger one falls back to a shuffled join, where adaptive execution
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,23 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder beside the session's checkpoints, deleted with all it holds when the session ends."""
+    path = f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+    return path
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, but as a Parquet table: smaller, and later reads take only the columns they use."""
+    path = f"{work_folder(df.sparkSession, 'table')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                       materialize: bool = False) -> DataFrame:
     """Return ``lookup`` marked for broadcast when it has at most ``max_rows`` rows and
