@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from blotter.llm.texts import slices
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text parts whose ids a worker remembers; when full, it starts afresh.
-KNOWN_CHARACTERS = 8_000_000
+KNOWN_CHARACTERS = 2_000_000
 # Letters standing for the bytes 0 to 255: no white space, nor any character with a meaning of its own.
 _LETTERS = {byte: chr(0x4E00 + byte) for byte in range(256)}
 
@@ -59,16 +61,26 @@ class BytePairCoder:
     """Encodes and decodes texts with one vocabulary; every single byte must have a rank."""
 
     def __init__(self, content: bytes, pattern: str = SPLIT_PATTERN):
-        from sentencepiece import SentencePieceProcessor
-
         self.ranks = read_ranks(content)
-        self.numbers = np.fromiter(self.ranks.values(), dtype="<u4")
-        self.pieces = {rank: piece for piece, rank in self.ranks.items()}
-        self.model = SentencePieceProcessor(model_proto=serialized_model(self.ranks))
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
         self.size = 0
 
+    @cached_property
+    def model(self):
+        from sentencepiece import SentencePieceProcessor
+
+        return SentencePieceProcessor(model_proto=serialized_model(self.ranks))
+
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """The rank of every piece of the model."""
+        return np.fromiter(self.ranks.values(), dtype="<u4")
+
+    @cached_property
+    def pieces(self) -> dict[int, bytes]:
+        return {rank: piece for piece, rank in self.ranks.items()}
+
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of ``parts``; one that is a piece as a whole has that piece's rank."""
         others = []
@@ -109,9 +121,11 @@ def _applied(method: str, source: str, target: str, kept: int, content: bytes,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = getattr(_coder(content, pattern), method)
         for batch in batches:
-            values = [turn(v) if v else b"" for v in batch[source].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], pa.array(values, pa.binary())],
-                                             [*batch.schema.names[:kept], target])
+            for part in slices(batch[source]):
+                rows = batch.slice(part.first, part.n)
+                values = [turn(v) if v else b"" for v in rows[source].to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns[:kept], pa.array(values, pa.binary())],
+                                                 [*rows.schema.names[:kept], target])
     return run
 
 
