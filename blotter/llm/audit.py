@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from blotter.llm.texts import slices
-from blotter.operators.lookup import stored
+from blotter.llm.texts import Slice, slices
+from blotter.operators.lookup import written
 
-# Blocks over which words are numbered.
+# Text that goes into one shard, and blocks over which words are numbered.
+SHARD_BYTES = 16_000_000
 BLOCKS = 4096
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
@@ -35,68 +36,78 @@ MOST_CAPITALS_PERCENT = 3
 SYMBOLS = "[#$%&*|]"
 FILTERS = "ABCDE"
 
-_SHARD = [StructField("shard", LongType()), StructField("indptr", ArrayType(IntegerType())),
-          StructField("terms", ArrayType(IntegerType())), StructField("counts", ArrayType(IntegerType())),
-          StructField("words", ArrayType(BinaryType()))]
+_MATRIX = [StructField("indptr", ArrayType(IntegerType())), StructField("terms", ArrayType(LongType())),
+           StructField("counts", ArrayType(IntegerType()))]
+
+
+def _counted(part: Slice) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and spelling of the distinct words of a slice; number of entries per text, their words and counts."""
+    words = part.words()
+    known, first, term = np.unique(words.hash, return_index=True, return_inverse=True)
+    cells, counts = np.unique(words.text * max(len(known), 1) + term, return_counts=True)
+    text, term = np.divmod(cells, max(len(known), 1))
+    data = part.data.tobytes()
+    spelt = pa.array([data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())], pa.binary())
+    return known, spelt, np.bincount(text, minlength=part.n), term, counts
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards with columns numbered by their own vocabulary, which goes along in ``words``."""
-    task = TaskContext.get().partitionId() << 32
+    """Shards whose terms are numbered by their own vocabulary, which goes along in ``words``."""
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
+        held: list[tuple] = []
+        first = size = 0
         for part in slices(batch["text"]):
-            words = part.words()
-            known, first, term = np.unique(words.hash, return_index=True, return_inverse=True)
-            cells, counts = np.unique(words.text * max(len(known), 1) + term, return_counts=True)
-            text, term = np.divmod(cells, max(len(known), 1))
-            spelt = part.data.tobytes()
-            vocabulary = [spelt[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
-            rows = batch["row"].slice(part.first, part.n)
-            entry = [[task], [np.searchsorted(text, np.arange(part.n + 1)).astype(np.int32)],
-                     [term.astype(np.int32)], [counts.astype(np.int32)], [vocabulary]]
-            columns = [pa.array(v, pa.int64() if i == 0 else pa.list_(pa.binary() if i == 4 else pa.int32()))
-                       for i, v in enumerate(entry)]
+            held.append(_counted(part))
+            size += len(part.data)
+            end = part.first + part.n
+            if size < SHARD_BYTES and end < batch.num_rows:
+                continue
+            known, spelt, entries, terms, counts = zip(*held)
+            _, place, term = np.unique(np.concatenate(known), return_index=True, return_inverse=True)
+            starts = np.concatenate([[0], np.cumsum([len(k) for k in known])])
+            values = [np.cumsum(np.concatenate([[0], *entries])), np.concatenate([term[s + t] for s, t in zip(starts, terms)]),
+                      np.concatenate(counts)]
+            matrix = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v, kind))
+                      for v, kind in zip(values, (pa.int32(), pa.int64(), pa.int32()))]
+            words = pa.concat_arrays(spelt).take(pa.array(place))
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.ListArray.from_arrays(pa.array([0, part.n], pa.int32()), rows)],
-                [*[f.name for f in _SHARD], "rows"])
-            task += 1
+                [pa.array([number]), *matrix, pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+                 pa.ListArray.from_arrays(pa.array([0, end - first], pa.int32()), batch["row"].slice(first, end - first))],
+                ["shard", *[f.name for f in _MATRIX], "words", "rows"])
+            number, first, size, held = number + 1, end, 0, []
 
 
-def dictionary(words: DataFrame) -> DataFrame:
-    """``word, id`` for every distinct value of column ``word``, numbered without gaps from 0.
-
-    Equal sets of words get equal numbers. Words are dealt over blocks by hash, and a word's number
-    is its place in its block after the words of earlier blocks.
-    """
-    distinct = stored(words.select("word").distinct().withColumn("block", F.pmod(F.xxhash64("word"), F.lit(BLOCKS)).cast("int")))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = (distinct.groupBy("block").agg(F.count("*").alias("n"))
-              .select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    place = F.row_number().over(Window.partitionBy("block").orderBy("word")) - 1
-    return distinct.withColumn("place", place).join(F.broadcast(before), "block").select(
-        "word", (F.col("before") + F.col("place")).alias("id"))
+def _renumbered(shards: pa.Table, numbers: pa.Table) -> pa.Table:
+    """A shard with the numbers of the common dictionary in place of its own."""
+    common = np.zeros(numbers.num_rows, dtype=np.int64)
+    common[numbers["term"].to_numpy()] = numbers["id"].to_numpy()
+    terms = common[shards["terms"].combine_chunks().values.to_numpy()]
+    column = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), pa.array(terms))
+    return shards.set_column(shards.schema.get_field_index("terms"), "terms", column).select(
+        [*[f.name for f in _MATRIX], "rows"])
 
 
 def document_terms(docs: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """The document-term matrix of column ``text`` in shards, and the dictionary of its columns.
+    """The document-term matrix of column ``text`` in shards, and the dictionary of its terms.
 
     A shard has ``indptr, terms, counts`` and, in the same order as its matrix rows, the input's ``rows``
-    as structs (columns ``keep``, all by default). Words are case-sensitive; a null text has none.
-    Two words that share a 64-bit hash within a shard would count as one, which happens
-    once in some ten million shards.
+    as structs (columns ``keep``, all by default). The dictionary has ``shard, term, word, id``: ``id`` numbers each
+    distinct word once, whatever shard it is in. Words are case-sensitive; a null text has none. Two
+    words of one shard that share a 64-bit hash count as one, which happens once in some ten million shards.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in (keep or docs.columns)]).alias("row")
     rows = docs.select(row, F.col("text").cast("string").alias("text"))
-    schema = StructType([*_SHARD, StructField("rows", ArrayType(rows.schema["row"].dataType))])
-    shards = stored(rows.mapInArrow(_count_words, schema))
-    entries = shards.select("shard", F.posexplode("words").alias("term", "word"))
-    words = dictionary(entries)
-    numbers = (entries.join(words, "word").groupBy("shard")
-               .agg(F.sort_array(F.collect_list(F.struct("term", "id"))).alias("numbers"))
-               .select("shard", F.col("numbers.id").alias("numbers")))
-    renumbered = F.transform("terms", lambda t: F.get("numbers", t))
-    return (shards.join(numbers, "shard", "left")
-            .select("rows", "indptr", F.coalesce(renumbered, F.array().cast("array<bigint>")).alias("terms"), "counts"), words)
+    schema = StructType([StructField("shard", LongType()), *_MATRIX, StructField("words", ArrayType(BinaryType())),
+                         StructField("rows", ArrayType(rows.schema["row"].dataType))])
+    shards = written(rows.mapInArrow(_count_words, schema))
+    entries = (shards.select("shard", F.posexplode("words").alias("term", "word"))
+               .withColumn("block", F.pmod(F.xxhash64("word"), F.lit(BLOCKS))))
+    place = F.dense_rank().over(Window.partitionBy("block").orderBy("word"))
+    words = entries.select("shard", "term", "word", (F.shiftleft("block", 40) + place).alias("id"))
+    matrix = (shards.drop("words").groupBy("shard").cogroup(words.select("shard", "term", "id").groupBy("shard"))
+              .applyInArrow(_renumbered, StructType([*_MATRIX, shards.schema["rows"]])))
+    return matrix, words
 
 
 def _row_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,7 @@ def test_matrix_counts_every_word(spark):
     texts = [*ODD_TEXTS, *[prose(i, 80, 200) for i in range(40)]]
     shards, words = audit.document_terms(documents(spark, texts).repartition(3), keep=["doc_id"])
     names = {r.id: r.word for r in words.collect()}
-    assert sorted(names) == list(range(len(names)))
+    assert len(set(names.values())) == len(names) == words.select("word").distinct().count()
     seen = set()
     for shard in shards.collect():
         for i, row in enumerate(shard.rows):
