@@ -18,7 +18,6 @@ counted block by block, and no task holds all pieces of a common length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -31,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.texts import IS_SPACE, Slice, Words, per_text, slices
 from blotter.operators.lookup import stored
 
 SEQUENCE_LENGTH = 2048
@@ -38,7 +38,9 @@ SEPARATOR = 0
 TOKENIZER = "word_bpe_49k.json"
 BLOCKS = 4096
 # Words whose ids a worker remembers; when full, it starts afresh.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 900_000
+# Text that is worked through at a time: the more, the fewer words are looked up twice.
+SLICE_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -136,25 +138,29 @@ def plan(counts: dict[int, int], capacity: int = SEQUENCE_LENGTH) -> tuple[list[
     return todo.slots, todo.sequences
 
 
-# A word of Latin letters with at most one mark behind it: most of most texts.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_PROBE = ("Straße", "déjà,", "ÀÖØöøÿí", "the.", "x")
+_IS_LETTER = np.zeros(256, dtype=bool)
+_IS_LETTER[65:91] = _IS_LETTER[97:123] = True
+_PROBE = ("the", "x", "zqxjkv", "antidisestablishmentarianism")
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in byte-level vocabularies: itself if it prints,
-    otherwise the next free one from U+0100 on."""
-    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in prints]
-    return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
+def _parts(texts: Slice) -> tuple[Slice, Words]:
+    """Parts of texts that a tokenizer splits anyway, in lower case: words, and marks that follow a letter.
+
+    A letter keeps its case before a character beyond ASCII, which might be an accent that belongs to it.
+    """
+    plain = np.append(texts.data[1:] < 128, True)
+    lowered = Slice(texts.first, np.where(plain, texts.lowered().data, texts.data), texts.offsets)
+    mark = np.isin(texts.data, np.frombuffer(b".,", dtype=np.uint8))
+    mark[1:] &= _IS_LETTER[texts.data[:-1]]
+    return lowered, lowered.runs(~IS_SPACE[texts.data], mark)
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that never joins words across white space.
+    """Token ids of whole texts from a lower-casing tokenizer that never joins words across white space.
 
-    Words repeat, so their ids are remembered. Only space and line feed, which such a tokenizer
-    drops, separate the parts looked up. Plain words go straight to its merge rules, if a probe
-    shows that this gives the same ids; anything else goes through the whole tokenizer.
+    Words repeat, so each distinct one of a slice is looked up once, and its ids are remembered. ASCII
+    letters go straight to the merge rules, if a probe shows that this gives the same ids; anything
+    else goes through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -162,43 +168,44 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
-        self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
-        self.direct = all(self._plain(_PLAIN.fullmatch(w)) == self._whole([w])[0] for w in _PROBE)
+        self.known: dict[bytes, bytes] = {}
+        self.direct = all(self._merged(w) == self._whole([w])[0] for w in _PROBE)
 
     def _whole(self, words: list[str]) -> list[bytes]:
         return [np.array(found.ids, dtype="<u4").tobytes()
                 for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _plain(self, match: re.Match) -> bytes:
-        word, mark = match.groups()
-        word = word.lower()
-        if not word.isascii():
-            word = word.encode("utf-8").decode("latin-1").translate(self.letters)
-        found = self.merges.tokenize(word)
-        if mark:
-            found += self.merges.tokenize(mark)
-        return array("I", [t.id for t in found]).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        known, others = self.known, []
+    def _merged(self, letters: str) -> bytes:
+        return array("I", [t.id for t in self.merges.tokenize(letters)]).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        others = []
         for word in words:
-            match = _PLAIN.fullmatch(word) if self.direct else None
-            if match:
-                known[word] = self._plain(match)
+            if self.direct and word.isalpha() and word.islower():
+                self.known[word] = self._merged(word.decode("ascii"))
             else:
                 others.append(word)
         if others:
-            known.update(zip(others, self._whole(others)))
-
-    def ids(self, text: str) -> np.ndarray:
-        parts = text.replace("\n", " ").split(" ")
+            self.known.update(zip(others, self._whole([word.decode("utf-8") for word in others])))
+
+    def ids(self, texts: Slice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice in one array, and where each text's begin, with the end."""
+        lowered, words = _parts(texts)
+        _, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
+        data = lowered.data.tobytes()
+        spelt = [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = set(parts).difference(self.known)
+        new = set(spelt).difference(self.known)
         if new:
-            self._learn(list(new))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype="<u4")
+            self._learn(new)
+        found = list(map(self.known.__getitem__, spelt))
+        size = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        start = np.cumsum(size) - size
+        length = size[which]
+        before = np.cumsum(length) - length
+        ids = np.frombuffer(b"".join(found), dtype="<u4")[np.repeat(start[which] - before, length) + np.arange(length.sum())]
+        return ids, np.concatenate([[0], np.cumsum(per_text(length, words.text, texts.n))])
 
 
 @lru_cache(maxsize=1)
@@ -214,11 +221,13 @@ def _pieces(path: str, capacity: int, separator: int) -> Callable[[Iterator[pa.R
         end = np.array([separator], dtype="<u4")
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.concatenate([tokenizer.ids(text or ""), end])
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start:start + capacity]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+            for texts in slices(batch["text"], SLICE_BYTES):
+                found, edges = tokenizer.ids(texts)
+                for i, doc_id in enumerate(batch["doc_id"].slice(texts.first, texts.n).to_pylist()):
+                    ids = np.concatenate([found[edges[i]:edges[i + 1]], end])
+                    for piece, start in enumerate(range(0, len(ids), capacity)):
+                        part = ids[start:start + capacity]
+                        rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

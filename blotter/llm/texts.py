@@ -21,8 +21,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SEPARATOR = np.zeros(256, dtype=bool)
-_SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -97,16 +97,21 @@ class Slice:
         return Words(at, at + 1, np.repeat(np.arange(self.n), np.diff(self.offsets)), _BYTE_VALUE[self.data])
 
     def words(self) -> Words:
-        return self.runs(~_SEPARATOR[self.data])
+        return self.runs(~IS_SPACE[self.data])
 
     def lines(self) -> Words:
         """The texts cut at line feeds; empty lines are left out."""
         return self.runs(self.data != 0x0A)
 
-    def runs(self, inside: np.ndarray) -> Words:
-        """Unbroken runs of bytes marked in ``inside``; none crosses from one text into the next."""
+    def runs(self, inside: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+        """Unbroken runs of bytes marked in ``inside``; none crosses from one text into the next.
+
+        A run also ends before each of its bytes that is marked in ``cuts``.
+        """
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
+        if cuts is not None:
+            begins |= inside & cuts
         edges = self.offsets[:-1]
         edges = edges[edges < len(self.data)]
         begins[edges] = inside[edges]
