@@ -1,11 +1,11 @@
 """How filters interact: what each one removes, alone and after others, in every order.
 
-Word statistics come from a sparse document-term matrix. Texts are cut into shards of a few
-megabytes; each shard counts its words against its own vocabulary, the vocabularies are joined
-into one dictionary that numbers every word of the collection, and the shards' columns are renumbered
-by it. A shard is a matrix in compressed sparse rows: ``indptr`` bounds the entries of
-each document, ``terms`` holds their word numbers and ``counts`` how often each word occurs. The sum of a row
-is its number of words, and its entries are its distinct words.
+Word statistics come from a sparse document-term matrix. Words are numbered by one dictionary for the
+whole collection: a word's number is its 64-bit hash, so every task numbers words alike without
+waiting for the others. Texts are cut into shards of a few megabytes. A shard is a matrix in compressed
+sparse rows: ``indptr`` bounds the entries of each document, ``terms`` holds their word numbers and
+``counts`` how often each word occurs. The sum of a row is its number of words, and its entries are
+its distinct words. Two words of one text share a number less than once in a billion long texts.
 
 A document is then reduced to the set of filters it fails. Sets are counted, at most one
 count for each of the 32 sets and each part, and the orders are laid over the counts.
@@ -19,114 +19,88 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from blotter.llm.texts import Slice, slices
-from blotter.operators.lookup import written
+from blotter.llm.texts import slices
 
-# Text that goes into one shard, and blocks over which words are numbered.
-SHARD_BYTES = 16_000_000
-BLOCKS = 4096
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 3
 SYMBOLS = "[#$%&*|]"
 FILTERS = "ABCDE"
 
-_MATRIX = [StructField("indptr", ArrayType(IntegerType())), StructField("terms", ArrayType(LongType())),
-           StructField("counts", ArrayType(IntegerType()))]
+_MATRIX = [StructField("indptr", ArrayType(LongType())), StructField("terms", ArrayType(LongType())),
+           StructField("counts", ArrayType(LongType()))]
 
 
-def _counted(part: Slice) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and spelling of the distinct words of a slice; number of entries per text, their words and counts."""
-    words = part.words()
-    known, first, term = np.unique(words.hash, return_index=True, return_inverse=True)
-    cells, counts = np.unique(words.text * max(len(known), 1) + term, return_counts=True)
-    text, term = np.divmod(cells, max(len(known), 1))
-    data = part.data.tobytes()
-    spelt = pa.array([data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())], pa.binary())
-    return known, spelt, np.bincount(text, minlength=part.n), term, counts
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One shard per slice of texts: its document-term matrix and the ``rows`` it belongs to."""
+    for batch in batches:
+        for part in slices(batch["text"]):
+            words = part.words()
+            order = np.lexsort((words.hash, words.text))
+            term, text = words.hash[order], words.text[order]
+            new = np.ones(len(term), dtype=bool)
+            new[1:] = (term[1:] != term[:-1]) | (text[1:] != text[:-1])
+            first = np.flatnonzero(new)
+            matrix = [np.searchsorted(text[first], np.arange(part.n + 1)), term[first].view(np.int64),
+                      np.diff(np.append(first, len(term)))]
+            columns = [*[pa.array(v) for v in matrix], batch["row"].slice(part.first, part.n)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
+                [*[f.name for f in _MATRIX], "rows"])
+
+
+def _row_totals(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's row sum and number of nonzero entries in its shard's matrix."""
+    for shard in shards:
+        bounds, counts = (shard[c].values.to_numpy() for c in ("indptr", "counts"))
+        sums = np.concatenate([[0], np.cumsum(counts)])
+        yield pa.RecordBatch.from_arrays([shard["rows"].values, pa.array(np.diff(sums[bounds])), pa.array(np.diff(bounds))],
+                                         ["row", "n_words", "n_distinct"])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards whose terms are numbered by their own vocabulary, which goes along in ``words``."""
-    number = TaskContext.get().partitionId() << 32
+def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Term numbers and words, each once for a slice of texts."""
     for batch in batches:
-        held: list[tuple] = []
-        first = size = 0
         for part in slices(batch["text"]):
-            held.append(_counted(part))
-            size += len(part.data)
-            end = part.first + part.n
-            if size < SHARD_BYTES and end < batch.num_rows:
-                continue
-            known, spelt, entries, terms, counts = zip(*held)
-            _, place, term = np.unique(np.concatenate(known), return_index=True, return_inverse=True)
-            starts = np.concatenate([[0], np.cumsum([len(k) for k in known])])
-            values = [np.cumsum(np.concatenate([[0], *entries])), np.concatenate([term[s + t] for s, t in zip(starts, terms)]),
-                      np.concatenate(counts)]
-            matrix = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v, kind))
-                      for v, kind in zip(values, (pa.int32(), pa.int64(), pa.int32()))]
-            words = pa.concat_arrays(spelt).take(pa.array(place))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), *matrix, pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
-                 pa.ListArray.from_arrays(pa.array([0, end - first], pa.int32()), batch["row"].slice(first, end - first))],
-                ["shard", *[f.name for f in _MATRIX], "words", "rows"])
-            number, first, size, held = number + 1, end, 0, []
+            words = part.words()
+            terms, first = np.unique(words.hash, return_index=True)
+            data = part.data.tobytes()
+            spelt = [data[a:b].decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(spelt, pa.string())], ["term", "word"])
 
 
-def _renumbered(shards: pa.Table, numbers: pa.Table) -> pa.Table:
-    """A shard with the numbers of the common dictionary in place of its own."""
-    common = np.zeros(numbers.num_rows, dtype=np.int64)
-    common[numbers["term"].to_numpy()] = numbers["id"].to_numpy()
-    terms = common[shards["terms"].combine_chunks().values.to_numpy()]
-    column = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), pa.array(terms))
-    return shards.set_column(shards.schema.get_field_index("terms"), "terms", column).select(
-        [*[f.name for f in _MATRIX], "rows"])
+def _texts(docs: DataFrame, keep: list[str] | None) -> DataFrame:
+    row = F.struct(*[F.col(f"`{c}`") for c in (keep or docs.columns)]).alias("row")
+    return docs.select(row, F.col("text").cast("string").alias("text"))
 
 
-def document_terms(docs: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """The document-term matrix of column ``text`` in shards, and the dictionary of its terms.
+def document_terms(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The document-term matrix of column ``text`` in shards of ``indptr, terms, counts, rows``.
 
-    A shard has ``indptr, terms, counts`` and, in the same order as its matrix rows, the input's ``rows``
-    as structs (columns ``keep``, all by default). The dictionary has ``shard, term, word, id``: ``id`` numbers each
-    distinct word once, whatever shard it is in. Words are case-sensitive; a null text has none. Two
-    words of one shard that share a 64-bit hash count as one, which happens once in some ten million shards.
+    ``rows`` holds the input's rows as structs (columns ``keep``, all by default), in the order of the matrix
+    rows. Words are case-sensitive; a null text has none. For the words behind the numbers see ``dictionary``.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in (keep or docs.columns)]).alias("row")
-    rows = docs.select(row, F.col("text").cast("string").alias("text"))
-    schema = StructType([StructField("shard", LongType()), *_MATRIX, StructField("words", ArrayType(BinaryType())),
-                         StructField("rows", ArrayType(rows.schema["row"].dataType))])
-    shards = written(rows.mapInArrow(_count_words, schema))
-    entries = (shards.select("shard", F.posexplode("words").alias("term", "word"))
-               .withColumn("block", F.pmod(F.xxhash64("word"), F.lit(BLOCKS))))
-    place = F.dense_rank().over(Window.partitionBy("block").orderBy("word"))
-    words = entries.select("shard", "term", "word", (F.shiftleft("block", 40) + place).alias("id"))
-    matrix = (shards.drop("words").groupBy("shard").cogroup(words.select("shard", "term", "id").groupBy("shard"))
-              .applyInArrow(_renumbered, StructType([*_MATRIX, shards.schema["rows"]])))
-    return matrix, words
-
-
-def _row_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's row sum and number of nonzero entries in its shard's matrix."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            bounds = batch["indptr"][i].values.to_numpy()
-            sums = np.concatenate([[0], np.cumsum(batch["counts"][i].values.to_numpy(), dtype=np.int64)])
-            yield pa.RecordBatch.from_arrays(
-                [batch["rows"][i].values, pa.array(np.diff(sums[bounds])), pa.array(np.diff(bounds).astype(np.int64))],
-                ["row", "n_words", "n_distinct"])
+    texts = _texts(docs, keep)
+    return texts.mapInArrow(_matrices, StructType([*_MATRIX, StructField("rows", ArrayType(texts.schema["row"].dataType))]))
+
+
+def dictionary(docs: DataFrame) -> DataFrame:
+    """``term, word`` for every distinct word of column ``text``, whatever shard it is in."""
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_spellings, "term bigint, word string").distinct()
 
 
 def word_totals(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Every input row as struct ``row`` with ``n_words`` and ``n_distinct`` of column ``text``."""
-    shards, _ = document_terms(docs, keep)
-    row = shards.schema["rows"].dataType.elementType
-    schema = StructType([StructField("row", row), StructField("n_words", LongType()), StructField("n_distinct", LongType())])
-    return shards.mapInArrow(_row_totals, schema)
+    """Every input row as struct ``row`` with ``n_words`` and ``n_distinct`` of column ``text``.
+
+    They are read off each shard as soon as it is built, so the matrix is never stored.
+    """
+    texts = _texts(docs, keep)
+    totals = [StructField("n_words", LongType()), StructField("n_distinct", LongType())]
+    return texts.mapInArrow(lambda batches: _row_totals(_matrices(batches)), StructType([texts.schema["row"], *totals]))
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:

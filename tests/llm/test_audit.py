@@ -69,14 +69,14 @@ def test_odd_rows(spark):
 
 def test_matrix_counts_every_word(spark):
     texts = [*ODD_TEXTS, *[prose(i, 80, 200) for i in range(40)]]
-    shards, words = audit.document_terms(documents(spark, texts).repartition(3), keep=["doc_id"])
-    names = {r.id: r.word for r in words.collect()}
-    assert len(set(names.values())) == len(names) == words.select("word").distinct().count()
+    docs = documents(spark, texts).repartition(3)
+    names = {r.term: r.word for r in audit.dictionary(docs).collect()}
+    assert sorted(names.values()) == sorted({w for t in texts for w in WORD.findall(t or "")})
     seen = set()
-    for shard in shards.collect():
+    for shard in audit.document_terms(docs, keep=["doc_id"]).collect():
         for i, row in enumerate(shard.rows):
             entries = range(shard.indptr[i], shard.indptr[i + 1])
-            counted = {names[shard.terms[e]].decode(): shard.counts[e] for e in entries}
+            counted = {names[shard.terms[e]]: shard.counts[e] for e in entries}
             assert len(counted) == len(entries)
             assert counted == Counter(WORD.findall(texts[row.doc_id] or ""))
             seen.add(row.doc_id)
