@@ -14,6 +14,7 @@ from blotter import profile as P
 from blotter.functions.text import blank
 from blotter.operators.checks import reason_column
 from blotter.operators.cleaning import GATE_NAMES
+from blotter.operators.lookup import stored
 from blotter.schema import COLUMNS
 
 
@@ -55,6 +56,21 @@ def invalid_value_counts(judged: DataFrame, columns=COLUMNS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+# Stands in place of a column's name where whole records are counted.
+RECORDS = ""
+
+
+def invalid_values_and_records(judged: DataFrame, columns=COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """``invalid_value_counts`` and the number of records (one row ``n_records``), judged in one pass."""
+    every = F.struct(F.lit(RECORDS).alias("column_name"), F.lit("").alias("value"), F.lit("").alias("reason"))
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                               F.col(reason_column(c)).alias("reason")) for c in columns], every)
+    counts = stored(judged.select(F.inline(F.filter(cells, lambda s: s["reason"] != P.VALID)))
+                    .groupBy("column_name", "value", "reason").agg(F.count(F.lit(1)).alias("n")))
+    n_records = counts.where(F.col("column_name") == RECORDS).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_records"))
+    return counts.where(F.col("column_name") != RECORDS), n_records
+
+
 def top_invalid_values(value_counts: DataFrame) -> DataFrame:
     """Per column, every rejected value whose count equals the column's largest count."""
     # One row per column name (at most 24): a bounded broadcast.

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from blotter.plans import checks, cleaning, deliveries, explore, reports, runs, streams
+from blotter.plans import checks, cleaning, deliveries, explore, patterns, reports, runs, streams
 
-MODULES: list[ModuleType] = [checks, cleaning, reports, explore, deliveries, streams, runs]
+MODULES: list[ModuleType] = [checks, cleaning, reports, explore, patterns, deliveries, streams, runs]
 
 
 def jobs() -> dict:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from blotter.operators import checks as C
 from blotter.operators import dictionary as D
 from blotter.operators import quality as Q
-from blotter.operators.lookup import stored
 from blotter.operators.relational import union_valid_corrected as union_valid_corrected_rows
 from blotter.plans.inputs import lookups_for, records
 from blotter.plans import reference_sql as S
@@ -117,8 +116,7 @@ def top_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid count, invalid count and commonest invalid values per column, stacked."""
     # Records are judged once; everything else comes from the counts of rejected values.
-    values = stored(Q.invalid_value_counts(judged_all(spark, data_dir)))
-    n_records = records(spark, data_dir).agg(F.count("*").alias("n_records"))
+    values, n_records = Q.invalid_values_and_records(judged_all(spark, data_dir))
     return Q.quality_report(Q.counts_from_invalid(n_records, values), Q.top_invalid_values(values))
 
 

@@ -119,9 +119,10 @@ TEMPERATURE_REGRESSION_SQL = S.with_typed(
     "SELECT slope, my - slope * mx AS intercept, n_points FROM (SELECT CASE WHEN var_samp(temp_f) = 0 "
     "THEN NULL ELSE covar_samp(temp_f, n) / var_samp(temp_f) END AS slope, avg(temp_f) AS mx, avg(n) AS my, "
     f"count(*) AS n_points FROM ({_MONTHLY}))")
-_GRID = ("SELECT borough, CAST(floor(round(latitude * 1000000) / 10000) AS BIGINT) AS lat_cell, "
-         "CAST(floor(round(longitude * 1000000) / 10000) AS BIGINT) AS lon_cell, count(*) AS n FROM typed "
-         "WHERE latitude BETWEEN 40.49 AND 40.93 AND longitude BETWEEN -74.28 AND -73.69 GROUP BY ALL")
+GRID_CELLS_SQL = ("CAST(floor(round(latitude * 1000000) / 10000) AS BIGINT) AS lat_cell, "
+                  "CAST(floor(round(longitude * 1000000) / 10000) AS BIGINT) AS lon_cell FROM typed "
+                  "WHERE latitude BETWEEN 40.49 AND 40.93 AND longitude BETWEEN -74.28 AND -73.69")
+_GRID = f"SELECT borough, lat_cell, lon_cell, count(*) AS n FROM (SELECT borough, {GRID_CELLS_SQL}) GROUP BY ALL"
 POINT_DENSITY_GRID_SQL = S.with_typed(_GRID)
 
 _DENSE = (

@@ -10,7 +10,6 @@ again leaves the same files as one clean run.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,12 @@ from blotter.operators import cleaning as K
 from blotter.operators import explore as E
 from blotter.operators import quality as Q
 from blotter.operators import reports as R
-from blotter.operators.lookup import ensure_checkpoint_dir, stored
-from blotter.operators.upsert import upsert_latest
+from blotter.operators.lookup import work_folder, written
+from blotter.operators.upsert import latest_updates, merge_picked, restated_counts
+from blotter.plans import reference_sql as S
 from blotter.plans.inputs import cleaned, lookups_for, records
+from blotter.plans.reports import COUNT_BY_BOROUGH_YEAR_SQL
+from blotter.plans.streams import UPSERT_DELIVERED_COMPLAINTS_SQL
 from blotter.schema import COLUMNS
 from blotter.sources import sinks
 from blotter.sources.tables import read_housing_list, read_poverty_rates, read_precincts, read_temperatures
@@ -38,10 +40,10 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, raw_csv: str
     always come from ``data_dir``.
     """
     recs = sinks.scan_complaints_csv(spark, raw_csv) if raw_csv else records(spark, data_dir)
-    judged = stored(C.judge(recs, lookups_for(spark, data_dir, recs), COLUMNS))
+    judged = written(C.judge(recs, lookups_for(spark, data_dir, recs), COLUMNS))
     sinks.sink_audit_tsv(Q.column_audit(judged), f"{out_dir}/audit")
-    values = stored(Q.invalid_value_counts(judged))
-    counts = Q.counts_from_invalid(judged.agg(F.count("*").alias("n_records")), values)
+    values, n_records = Q.invalid_values_and_records(judged)
+    counts = Q.counts_from_invalid(n_records, values)
     table = {"header": "true", "sep": "\t", **sinks.UNTRIMMED}
     for name, report in (("statistics", Q.quality_report(counts, Q.top_invalid_values(values))),
                          ("invalid_times", values.where(F.col("column_name").isin(C.TIME_COLUMNS)))):
@@ -62,7 +64,7 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, raw_csv: str
 def run_column_check(spark: SparkSession, data_dir: str, column: str, out_dir: str) -> None:
     """One column's check: valid and invalid values in separate folders, plus its statistics."""
     recs = records(spark, data_dir)
-    judged = stored(C.judge(recs, lookups_for(spark, data_dir, recs), [column]))
+    judged = written(C.judge(recs, lookups_for(spark, data_dir, recs), [column]))
     checked = judged.select("cmplnt_num", F.col(column).alias("value"),
                             F.col(C.reason_column(column)).alias("reason"),
                             F.when(F.col(C.reason_column(column)) == "VALID", "valid")
@@ -133,9 +135,9 @@ def stack_counts(reports: dict[str, DataFrame]) -> DataFrame:
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every report over the cleaned complaints and return all counts and rankings stacked.
 
-    The files go to a new folder under the session's checkpoint folder.
+    The files go to a new folder that lasts as long as the session.
     """
-    folder = f"{ensure_checkpoint_dir(spark)}/reports-{uuid.uuid4().hex}"
+    folder = work_folder(spark, "reports")
     cleaned(spark, data_dir).write.parquet(f"{folder}/cleaned_table")
     run_reports(spark, data_dir, f"{folder}/cleaned_table", f"{folder}/reports")
     typed = spark.read.parquet(f"{folder}/reports/typed").drop("report_year")
@@ -146,26 +148,43 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_counts(counts | {"count_by_housing_development": R.count_by_housing_development(typed, names)})
 
 
+def run_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Take in new delivered lines, merge them into the cleaned table of ``out_dir`` and restate the counts.
+
+    The yearly borough counts before and after go to ``restated_counts/v=N``, where N counts the merges.
+    They are written before the table is replaced, so a run that was stopped and started again
+    compares the same two tables. Returns the folder of the restated counts.
+    """
+    table = f"{out_dir}/cleaned_table"
+    sinks.settle_table(spark, table)
+    taken = run_to_completion(spark, data_dir, "complaint_lines.parquet", records(spark, data_dir),
+                              read_precincts(spark, data_dir), out=f"{out_dir}/deliveries")
+    base = spark.read.parquet(table)
+    picked = written(latest_updates(cleaned_deliveries(spark, taken)))
+    report = f"{out_dir}/restated_counts/v={sinks.earlier_tables(spark, table)}"
+    restated_counts(base, picked).write.mode("overwrite").parquet(report)
+    sinks.replace_table(merge_picked(base, picked), table)
+    return report
+
+
+def refresh_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all deliveries into a newly cleaned table; complaints per borough and year before and after."""
+    folder = work_folder(spark, "refresh")
+    cleaned(spark, data_dir).write.parquet(f"{folder}/cleaned_table")
+    return spark.read.parquet(run_deliveries(spark, data_dir, folder))
+
+
 # The jobs this module offers.
 JOBS = [
     "publish_reports",
+    "refresh_after_delivery",
 ]
 
 
-def replace_cleaned_table(merged: DataFrame, out_dir: str) -> str:
-    """Write ``merged`` in place of the cleaned table of ``out_dir`` and return its folder.
-
-    ``merged`` may read the table that it replaces, so it is stored first: a failure while storing
-    leaves the old table as it was.
-    """
-    path = f"{out_dir}/cleaned_table"
-    stored(merged).write.mode("overwrite").parquet(path)
-    return path
-
+# Reference SQL (DuckDB): both tables counted in full.
 
-def run_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Take in new delivered lines and merge them into the cleaned table of ``out_dir``."""
-    taken = run_to_completion(spark, data_dir, "complaint_lines.parquet", records(spark, data_dir),
-                              read_precincts(spark, data_dir), out=f"{out_dir}/deliveries")
-    base = spark.read.parquet(f"{out_dir}/cleaned_table")
-    return replace_cleaned_table(upsert_latest(base, cleaned_deliveries(spark, taken)), out_dir)
+REFRESH_AFTER_DELIVERY_SQL = (
+    f"WITH merged AS ({UPSERT_DELIVERED_COMPLAINTS_SQL}), old AS ({COUNT_BY_BOROUGH_YEAR_SQL}), new AS (SELECT boro_nm AS borough, "
+    f"year({S.parse_date('rpt_dt')}) AS year, count(*) AS n FROM merged GROUP BY ALL) SELECT borough, CAST(year AS INTEGER) AS year, "
+    "coalesce(old.n, 0) AS n_before, coalesce(new.n, 0) AS n_after, coalesce(new.n, 0) - coalesce(old.n, 0) AS change "
+    "FROM old FULL JOIN new USING (borough, year)")

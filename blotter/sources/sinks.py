@@ -53,6 +53,42 @@ def scan_complaints_csv(spark: SparkSession, path: str) -> DataFrame:
     return complaint_records(raw)
 
 
+def _files(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and a function that makes its paths."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
+def earlier_tables(spark: SparkSession, path: str) -> int:
+    """How many tables ``replace_table`` has moved aside at ``path``."""
+    files, make = _files(spark, path)
+    return len(files.globStatus(make(f"{path}_before-*")))
+
+
+def settle_table(spark: SparkSession, path: str) -> None:
+    """Finish a replacement of the table at ``path`` that was stopped after its rows were complete."""
+    files, make = _files(spark, path)
+    if not files.exists(make(f"{path}_next/_SUCCESS")):
+        return
+    moves = [(f"{path}_next", path)]
+    if files.exists(make(path)):
+        moves.insert(0, (path, f"{path}_before-{earlier_tables(spark, path)}"))
+    for source, target in moves:
+        if not files.rename(make(source), make(target)):
+            raise OSError(f"can't move {source} to {target}")
+
+
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as Parquet in place of the table at ``path``, which they may be read from.
+
+    The new table is written in full beside the old one before it takes its place. A stop at any moment
+    leaves the old table or a complete new one, which ``settle_table`` finds. The old table is
+    kept as ``PATH_before-N``; remove it once nobody needs it.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}_next")
+    settle_table(rows.sparkSession, path)
+
+
 def sink_report_csv(report: DataFrame, path: str, order_by=None) -> None:
     """A small aggregate report as one headerless CSV file, rows in the given order."""
     # Only finished rows travel to the one writing task; coalesce would count in it, too.

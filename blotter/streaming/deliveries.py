@@ -17,14 +17,14 @@ its batch id (so a replayed batch overwrites its own output and nothing else):
 * ``rejected/``    records that fail a gate, with the gates they fail and the line as delivered;
 * ``malformed/``   lines that are not valid CSV;
 * ``counts/``      the running complaints per borough and report year, one full version per batch,
-                   merged from the previous version and the batch's own counts.
+                   merged from the previous version and the batch's own counts;
+* ``alerts/``      if wanted, precincts with a sudden rise (see ``alerts``).
 
 Together with the query's checkpoint this makes a restart neither lose nor repeat records.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from blotter.functions.text import parse_date
 from blotter.operators.checks import Lookups
 from blotter.operators.cleaning import cleaned_values, gate_checks, kept, with_gate_inputs
-from blotter.operators.lookup import ensure_checkpoint_dir, stored
+from blotter.operators.lookup import stored, work_folder
 from blotter.schema import COLUMNS
 from blotter.sources.lines import parse_records, with_line_kind
+from blotter.streaming.alerts import raise_alerts
 
 LINE_SCHEMA = "line_no bigint, received_at timestamp, file_name string, line string"
 COUNT_SCHEMA = "borough string, year int, n bigint"
@@ -86,16 +87,16 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(number) for _, _, number in names if number.isdigit())
 
 
-def _latest_counts(spark: SparkSession, counts_dir: str, before: int | None = None) -> DataFrame:
+def latest_version(spark: SparkSession, counts_dir: str, schema: str = COUNT_SCHEMA, before: int | None = None) -> DataFrame:
     """The latest counts version, or that of the latest batch before ``before``; empty if there is
     none."""
     older = [v for v in _versions(spark, counts_dir) if before is None or v < before]
     if not older:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{counts_dir}/v={older[-1]}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{counts_dir}/v={older[-1]}")
 
 
-def process_batch(batch: DataFrame, batch_id: int, lookups: Lookups, out: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, lookups: Lookups, out: str, with_alerts: bool = False) -> None:
     """Parse, judge and write one micro-batch of first copies (idempotent per batch id)."""
     spark = batch.sparkSession
     part = f"batch={batch_id}"
@@ -115,16 +116,18 @@ def process_batch(batch: DataFrame, batch_id: int, lookups: Lookups, out: str) -
                     .groupBy(F.col("boro_nm").alias("borough"),
                              F.year(parse_date(F.col("rpt_dt"))).alias("year"))
                     .agg(F.count(F.lit(1)).alias("n")))
-    merged = (_latest_counts(spark, f"{out}/counts", batch_id).unionByName(batch_counts)
+    merged = (latest_version(spark, f"{out}/counts", before=batch_id).unionByName(batch_counts)
               .groupBy("borough", "year").agg(F.sum("n").cast("bigint").alias("n")))
     merged.write.mode("overwrite").parquet(f"{out}/counts/v={batch_id}")
+    if with_alerts:
+        raise_alerts(clean.where("is_new"), batch_id, out, latest_version)
 
 
 def start_clean_deliveries(lines: DataFrame, lookups: Lookups, out: str, checkpoint: str,
-                           trigger: dict | None = None):
-    """Start the ingest query; returns the StreamingQuery."""
+                           trigger: dict | None = None, with_alerts: bool = False):
+    """Start the ingest query, with alerts of sudden rises if wanted; returns the StreamingQuery."""
     writer = (first_copies(lines).writeStream.outputMode("update")
-              .foreachBatch(partial(process_batch, lookups=lookups, out=out))
+              .foreachBatch(partial(process_batch, lookups=lookups, out=out, with_alerts=with_alerts))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -132,13 +135,13 @@ def start_clean_deliveries(lines: DataFrame, lookups: Lookups, out: str, checkpo
 
 def run_to_completion(spark: SparkSession, lines_folder: str, file_glob: str, records: DataFrame,
                       precincts: DataFrame, out: str | None = None,
-                      max_files_per_trigger: int | None = None) -> str:
+                      max_files_per_trigger: int | None = None, with_alerts: bool = False) -> str:
     """Process every line available now and stop; returns the output folder."""
     if out is None:
-        out = f"{ensure_checkpoint_dir(spark)}/deliveries-{uuid.uuid4().hex}"
+        out = work_folder(spark, "deliveries")
     lookups = stream_lookups(records, precincts)
     query = start_clean_deliveries(line_stream(spark, lines_folder, file_glob, max_files_per_trigger),
-                                   lookups, out, f"{out}/_checkpoint")
+                                   lookups, out, f"{out}/_checkpoint", with_alerts=with_alerts)
     query.awaitTermination()
     return out
 
@@ -167,4 +170,4 @@ def rejected_deliveries(spark: SparkSession, out: str) -> DataFrame:
 
 def borough_year_counts(spark: SparkSession, out: str) -> DataFrame:
     """The latest version of the running per-borough, per-year counts."""
-    return _latest_counts(spark, f"{out}/counts")
+    return latest_version(spark, f"{out}/counts")
