@@ -52,8 +52,12 @@ CLUTTER_WORDS = frozenset("""
     header footer foot copyright legal colophon sidebar side rail aside widget widgets related recommended
     recommendations popular trending more share sharing social follow cookie cookies consent gdpr privacy notice
     alert warning announcement popup modal overlay newsletter subscribe subscription signup login register search
-    form comment comments commentlist discussion disqus reply replies respond feedback banner complementary
-    contentinfo dialog skip tags tagcloud paywall""".split())
+    form complementary contentinfo dialog skip tags tagcloud paywall""".split())
+# Names that tell the state of a page or what surrounds an element, such as has-sidebar and header-fixed.
+STATE_STARTS = frozenset("has no not non without with hide show".split())
+STATE_ENDS = frozenset("fixed open closed enabled disabled visible hidden on off".split())
+COMMENT_WORDS = frozenset("""
+    comment comments commentlist discussion disqus reply replies respond feedback""".split())
 CONTENT_WORDS = frozenset("""
     article articlebody body content entry main maincontent post story text page prose blog news reading
     paragraph""".split())
@@ -70,6 +74,12 @@ _ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "iframe")}
 
 
+def _name_words(values: list[str]) -> set[str]:
+    """The words of all names in attribute ``values``, but for names of states."""
+    names = [[w.lower() for w in _SPLIT.findall(name)] for value in values for name in value.split()]
+    return {w for words in names if words and words[0] not in STATE_STARTS and words[-1] not in STATE_ENDS for w in words}
+
+
 class Page:
     """The sections of one page in page order, and its text by block."""
 
@@ -81,7 +91,7 @@ class Page:
         self.tags = ["body"]
         self.parents = [-1]
         self.depths = [0]
-        self.words = [(0, 0)]
+        self.words = [(0, 0, 0)]
         self.counts = [[0, 0, 0, 0, 0, 0]]
         self.pieces: list[tuple[int, int, str]] = []
         self._read(html)
@@ -130,15 +140,17 @@ class Page:
             if tag == "br":
                 self.pieces.append((self.section, self.block, " "))
             return
+        if tag in ("td", "th"):
+            self.pieces.append((self.section, self.block, " "))
         named = [v for k, v in attrs if k in ("class", "id", "role", "itemprop") and v]
         hidden = any(k == "hidden" for k, _ in attrs)
         section = self.section
         if tag in SECTIONS or (named and tag not in INLINE):
-            found = {w.lower() for v in named for w in _SPLIT.findall(v)}
+            found = _name_words(named)
             self.tags.append(tag)
             self.parents.append(section)
             self.depths.append(len(self.open))
-            self.words.append((len(found & CLUTTER_WORDS), len(found & CONTENT_WORDS)))
+            self.words.append(tuple(len(found & known) for known in (CLUTTER_WORDS, CONTENT_WORDS, COMMENT_WORDS)))
             self.counts.append([0, 0, 0, 0, 0, 0])
             section = len(self.tags) - 1
         self.silent += tag in SILENT or hidden
@@ -237,7 +249,7 @@ def features(page: Page) -> np.ndarray:
         main, np.isin(tag, ["nav", "footer", "aside", "form"]), tag == "header", np.isin(tag, ["ul", "ol", "dl"]),
         within, holds, words[:, 0], words[:, 1], np.array(page.depths), np.log1p(size), linked / np.maximum(size, 1),
         size / (tags + 1), size / max(size[0], 1), size / np.maximum(size[above], 1), place / n_siblings.clip(1),
-        n_siblings, np.log1p(paragraphs), marks / np.maximum(size, 1), inputs,
+        n_siblings, np.log1p(paragraphs), marks / np.maximum(size, 1), inputs, words[:, 2],
     ], axis=1).astype(float)
 
 
@@ -267,13 +279,19 @@ _CONTENT_PARTS = (("article", ""), ("article", "post"), ("main", ""), ("main", "
                   ("div", "article-body"), ("section", "story"), ("div", "entry-content"), ("div", "post-text"))
 
 
+# Words of clutter that also stand in the names of what holds the main text, such as "sidebar-layout".
+_MISLEADING = ("sidebar", "header", "nav", "menu", "footer", "banner", "side", "search", "alert", "tabs")
+
+
 def _example(chance: random.Random) -> str:
     """A made-up page whose sections with main text carry ``data-main``, as do all around them."""
     def prose(most: int) -> str:
         return " ".join("x" * chance.randint(2, 9) + chance.choice(["", "", "", "", ",", "."])
                         for _ in range(chance.randint(2, most)))
 
-    def name(words: str) -> str:
+    def name(words: str, main: bool = False) -> str:
+        if main and chance.random() < 0.15:
+            return f' class="{words} {chance.choice(_MISLEADING)}-layout"'
         if chance.random() < 0.4:
             return chance.choice(["", ' class="row"', ' class="c7"', ' class="wrap"'])
         return f' {chance.choice(["class", "class", "id"])}="{words}"' if words else ""
@@ -302,11 +320,11 @@ def _example(chance: random.Random) -> str:
             f"<header data-main><h1>{prose(9)}</h1></header>", f"<section data-main><h2>{prose(5)}</h2><p>{prose(90)}</p></section>",
             f"<table data-main><tr><td>{prose(5)}</td><td>{prose(5)}</td></tr></table>", clutter()])
         blocks.insert(chance.randint(0, len(blocks)), extra)
-    page = f"<{tag}{name(words)} data-main><h1>{prose(10)}</h1>{''.join(blocks)}</{tag}>"
+    page = f"<{tag}{name(words, True)} data-main><h1>{prose(10)}</h1>{''.join(blocks)}</{tag}>"
     for _ in range(chance.randint(0, 2)):
         around = [clutter() for _ in range(chance.randint(0, 2))]
         around.insert(chance.randint(0, len(around)), page)
-        page = f'<div{chance.choice(["", name("page"), name("container"), name("main")])} data-main>{"".join(around)}</div>'
+        page = f'<div{chance.choice(["", name("page", True), name("container", True), name("main", True)])} data-main>{"".join(around)}</div>'
     before, after = ("".join(clutter() for _ in range(chance.randint(0, 3))) for _ in range(2))
     return f"<body>{before}{page}{after}</body>"
 
@@ -331,7 +349,7 @@ def fit_sections(n_pages: int = TRAINING_PAGES, seed: int = 3) -> trees.Trees:
     pages = [_LabelledPage(_example(chance)) for _ in range(n_pages)]
     # A clutter word never speaks for main text, a content word never against it.
     return trees.fit(np.concatenate([features(p) for p in pages]), np.concatenate([p.main for p in pages]).astype(float),
-                     {6: -1, 7: 1, 10: -1}, trees=80, depth=4)
+                     {6: -1, 7: 1, 10: -1, 19: -1}, trees=80, depth=4)
 
 
 def main_text(pages: list[str | None], model: trees.Trees) -> list[str]:

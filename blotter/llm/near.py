@@ -93,17 +93,18 @@ def _sketch(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             for part in slices(batch["text"]):
                 found, edges = shingles(part, k)
                 filled = np.diff(edges) > 0
-                rows = signatures(found, edges).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
-                bands = np.zeros(rows.shape[:2], dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+                marks = signatures(found, edges).astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
+                bands = np.zeros(marks.shape[:2], dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for i in range(BAND_ROWS):
-                    bands = mix(bands + rows[:, :, i] + np.uint64(1))
+                    bands = mix(bands + marks[:, :, i] + np.uint64(1))
                 offsets = np.concatenate([[0], np.cumsum(filled * BANDS)])
                 keys = _set_keys(found, edges)
+                rows = batch.slice(part.first, part.n)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(part.first, part.n), pa.array(np.diff(edges)),
+                    [rows["doc_id"], rows["text_hash"], pa.array(np.diff(edges)),
                      pa.array([row.tobytes() for row in keys], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands.ravel().view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_key", "bands"])
+                    ["doc_id", "text_hash", "n_shingles", "set_key", "bands"])
     return run
 
 
@@ -115,10 +116,10 @@ def _members(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 keys = pa.array([row.tobytes() for row in _set_keys(found, edges)], pa.binary())
                 rows = batch.slice(part.first, part.n)
                 sets = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(found.view(np.int64)))
-                whole = pa.RecordBatch.from_arrays([rows["doc_id"], rows["task"], sets, keys, rows["set_key"]],
-                                                   ["doc_id", "task", "shingles", "own", "set_key"])
+                whole = pa.RecordBatch.from_arrays([rows["node"], rows["task"], sets, keys, rows["set_key"]],
+                                                   ["node", "task", "shingles", "own", "set_key"])
                 same = np.array([a == b for a, b in zip(whole["own"].to_pylist(), whole["set_key"].to_pylist())], dtype=bool)
-                yield whole.filter(pa.array(same)).select(["doc_id", "task", "shingles"])
+                yield whole.filter(pa.array(same)).select(["node", "task", "shingles"])
     return run
 
 
@@ -176,53 +177,68 @@ def link(sets: list[np.ndarray], percent: int = THRESHOLD_PERCENT, miss: float =
 
 def _resolve(percent: int, miss: float) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
-        ids, first = np.unique(ids, return_index=True)
+        nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
         sets = table["shingles"].combine_chunks()
         group = link([sets[int(i)].values.to_numpy() for i in first], percent, miss)
-        return pa.table({"a": pa.array(ids), "b": pa.array(ids[group])})
+        return pa.table({"a": pa.array(nodes), "b": pa.array(nodes[group])})
     return run
 
 
-def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT,
-                    miss: float = MISS_PROBABILITY) -> DataFrame:
-    """Each document's group: ``doc_id, n_shingles, component_id, kept``.
-
-    ``component_id`` is the smallest doc_id that links lead to, and that document is kept. A null
-    text, or one without words, has no shingles and stays by itself. Rows that share a doc_id count
-    as one document where they have equal sets. A row without a doc_id can't be named by others: it is
-    kept by itself, with a null ``component_id``.
-    """
+def _grouped(docs: DataFrame, k: int, percent: int, miss: float) -> DataFrame:
+    """``near_duplicates`` with ``text_hash``, which tells apart texts that share a doc_id."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketched = stored(rows.mapInArrow(_sketch(k), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"))
-    classes = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-               .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
-               .select("set_key", F.col("first.doc_id").alias("first_id"), "first.n_shingles", "first.bands"))
-    bands = classes.select("first_id", F.explode("bands").alias("band"))
-    shared = (bands.groupBy("band").agg(F.min("first_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    clusters = stored(connected_components(bands.join(shared, "band").select(F.col("first_id").alias("a"), "b")))
-
-    members = clusters.join(classes.select(F.col("first_id").alias("node"), "n_shingles", "set_key"), "node")
+    sketched = stored(rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _sketch(k), "doc_id bigint, text_hash bigint, n_shingles bigint, set_key binary, bands array<bigint>"))
+    # Equal sets are one node. Its number has no meaning; first_id may belong to several nodes.
+    classes = stored(sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
+                     .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
+                     .select("set_key", F.col("first.doc_id").alias("first_id"), "first.n_shingles", "first.bands",
+                             F.monotonically_increasing_id().alias("node")))
+    bands = classes.select("node", F.explode("bands").alias("band"))
+    shared = (bands.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    clusters = stored(connected_components(bands.join(shared, "band").select(F.col("node").alias("a"), "b")))
+
+    members = clusters.join(classes.select("node", "first_id", "n_shingles", "set_key"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / MOST_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     tasks = (members.join(blocks, "component")
              .withColumn("task", F.explode(F.transform(others, lambda o: F.struct(
                  F.col("component").alias("cluster"), F.least(o, own).alias("low"), F.greatest(o, own).alias("high")))))
-             .select(F.col("node").alias("doc_id"), "task", "set_key"))
+             .select(F.col("first_id").alias("doc_id"), "node", "task", "set_key"))
     placed = rows.join(tasks, "doc_id").mapInArrow(
-        _members(k), "doc_id bigint, task struct<cluster:bigint,low:int,high:int>, shingles array<bigint>")
+        _members(k), "node bigint, task struct<cluster:bigint,low:int,high:int>, shingles array<bigint>")
     links = placed.groupBy("task").applyInArrow(_resolve(percent, miss), "a bigint, b bigint")
-    groups = connected_components(links)
-
-    named = (classes.select("set_key", "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-             .select("set_key", F.coalesce("component", "first_id").alias("component_id")))
+    groups = stored(connected_components(links))
+
+    # A group is named by its smallest doc_id, and one set of that document stays.
+    firsts = (groups.join(classes.select("node", "first_id", "set_key"), "node").groupBy("component")
+              .agg(F.min(F.struct("first_id", "set_key")).alias("stays")))
+    named = (classes.select("node", "set_key", "first_id").join(groups.join(firsts, "component"), "node", "left")
+             .select("set_key", F.coalesce("stays.first_id", "first_id").alias("component_id"),
+                     F.coalesce("stays.set_key", "set_key").alias("stays")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return (sketched.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")))
+    kept = F.col("doc_id").eqNullSafe(component) & (F.coalesce("stays", "set_key") == F.col("set_key"))
+    return (sketched.select("doc_id", "text_hash", "n_shingles", "set_key").join(named, "set_key", "left")
+            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), kept.alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT,
+                    miss: float = MISS_PROBABILITY) -> DataFrame:
+    """Each document's group: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest doc_id that links lead to, and that document is kept. A null
+    text, or one without words, has no shingles and stays by itself. Different texts under one doc_id are
+    grouped each for itself; if both fall into the group named by their doc_id, one of them is kept. A
+    row without a doc_id can't be named by others: it is kept by itself, with a null ``component_id``.
+    """
+    return _grouped(docs, k, percent, miss).drop("text_hash")
 
 
-def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT,
+                            miss: float = MISS_PROBABILITY) -> DataFrame:
     """The input's rows and columns with one document left of each group of near duplicates."""
-    dropped = near_duplicates(docs, **options).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
+    dropped = (_grouped(docs, k, percent, miss).where("not kept")
+               .select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_text")).distinct())
+    return docs.join(dropped, (docs["doc_id"].cast("bigint") == F.col("dropped_id"))
+                     & (F.xxhash64(docs["text"].cast("string")) == F.col("dropped_text")), "left_anti")

@@ -114,3 +114,14 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50}
+
+
+def test_texts_under_one_id_are_grouped_each_for_itself(spark):
+    first, other = prose(1, 200), prose(2, 200)
+    close = first.rsplit(" ", 1)[0]
+    rows = [(1, first, 0), (5, close, 1), (5, other, 2), (7, close, 3), (9, other, 4), (8, prose(3, 50), 5), (8, prose(4, 50), 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, place int")
+    for _ in range(2):
+        groups = sorted(tuple(r) for r in near.near_duplicates(docs.repartition(3)).select("doc_id", "component_id", "kept").collect())
+        assert groups == [(1, 1, True), (5, 1, False), (5, 5, True), (7, 1, False), (8, 8, True), (8, 8, True), (9, 5, False)]
+        assert sorted(r.place for r in near.without_near_duplicates(docs).collect()) == [0, 2, 5, 6]

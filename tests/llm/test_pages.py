@@ -61,3 +61,19 @@ def test_stray_quotes_do_not_swallow_text():
     # The slips in these tags are made up.
     page = html.Page("""<p><a href="x"">one</a> <a href="y"">two</a> <b it's>three</b> <b title='>' id = ">">four</b> <i a=b"c>five</i> it's""")
     assert page.text(np.array([True] * len(page.tags))) == "one two three four five it's"
+
+
+def test_class_words_do_not_outweigh_the_article():
+    """Layouts as themes write them, not as the training pages are composed; all texts are made up."""
+    model = html.fit_sections()
+    body = [f"Paragraph {i} says something at length, as articles do, and ends." * 4 for i in range(5)]
+    blocks = "<h2>Heading</h2>" + "".join(f"<p>{b}" for b in body)
+    around = '<div id=top><a href=/>Home</a> <a href=/n>News</a></div>{}<div class="footer">About us</div>'
+    for name in ("has-sidebar", "no-comments", "header-fixed", "menu-open content", "sidebar-layout", "with-banner"):
+        pages = [f'<div class="{name}">{blocks}</div>', around.format(f'<div class="{name}">{blocks}</div>')]
+        assert html.main_text(pages, model) == ["\n\n".join(["Heading", *body])] * 2, name
+
+
+def test_table_cells_stay_apart():
+    page = html.Page("<table><tr><th>Name<th>Value<tr><td>a</td><td>1</td></tr></table>")
+    assert page.text(np.array([True] * len(page.tags))) == "Name Value\n\na 1"
