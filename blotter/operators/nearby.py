@@ -81,12 +81,12 @@ def significant_cells(grid: DataFrame) -> DataFrame:
 
     grid = written(grid)
     area = grid.select(*place).distinct()
-    size = area.agg(F.count("*").alias("cells"))
+    cells = F.lit(area.count())
     neighbours = area.join(around(area).groupBy(*place).agg(F.count("*").alias("k")), place)
     spread = grid.groupBy("offense_code").agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.col("n")).alias("squares"))
     near = (around(grid).groupBy("offense_code", *place).agg(F.sum("n").alias("neighbourhood_n"))
             .join(neighbours, place).join(grid, ["offense_code", *place], "left")
-            .join(spread, "offense_code").join(F.broadcast(size)))
+            .join(spread, "offense_code").withColumn("cells", cells))
     mean = F.col("total") / F.col("cells")
     deviation = F.sqrt(F.col("squares") / F.col("cells") - mean * mean)
     expected = F.sqrt(F.try_divide(F.col("cells") * F.col("k") - F.col("k") * F.col("k"), F.col("cells") - 1))

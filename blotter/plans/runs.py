@@ -33,13 +33,15 @@ from blotter.sources.tables import read_housing_list, read_poverty_rates, read_p
 from blotter.streaming.deliveries import cleaned_deliveries, run_to_completion
 
 
-def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, raw_csv: str | None = None) -> dict:
+def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, raw_csv: str | None = None,
+                 line_breaks: bool = True) -> dict:
     """Judge, audit and clean the complaint records into ``out_dir``.
 
     The records come from ``data_dir``, or from the CSV export ``raw_csv`` if given; the lookup lists
-    always come from ``data_dir``.
+    always come from ``data_dir``. Say so if the export has no ``line_breaks`` within values: one large
+    file is then read by many tasks.
     """
-    recs = sinks.scan_complaints_csv(spark, raw_csv) if raw_csv else records(spark, data_dir)
+    recs = sinks.scan_complaints_csv(spark, raw_csv, line_breaks) if raw_csv else records(spark, data_dir)
     judged = written(C.judge(recs, lookups_for(spark, data_dir, recs), COLUMNS))
     sinks.sink_audit_tsv(Q.column_audit(judged), f"{out_dir}/audit")
     values, n_records = Q.invalid_values_and_records(judged)

@@ -40,17 +40,17 @@ def sink_clean_csv(cleaned: DataFrame, path: str) -> None:
      .options(header="true", quoteAll="true", escape='"', **UNTRIMMED).csv(path))
 
 
-def scan_complaints_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_complaints_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read raw or cleaned complaint CSV with a header: 24 text columns, repeated header rows
     dropped, empty fields read as ''.
 
-    Values may hold line breaks, so each file is read as a whole; a large export should come in
-    several files.
+    Values may hold line breaks, so each file is read in one task; its records are then dealt over all
+    tasks. An export known to have no ``line_breaks`` within values is split while it is read.
     """
     raw = (spark.read.schema(RAW_SCHEMA)
-           .options(header="true", escape='"', multiLine="true", **UNTRIMMED)
+           .options(header="true", escape='"', multiLine=str(line_breaks).lower(), **UNTRIMMED)
            .csv(path))
-    return complaint_records(raw)
+    return complaint_records(raw.repartition(spark.sparkContext.defaultParallelism) if line_breaks else raw)
 
 
 def _files(spark: SparkSession, path: str):

@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+import pytest
+
 from blotter.operators import nearby as N
+from blotter.operators import timing as T
 from blotter.operators.spelling import suggest_names
 
 DAY = dt.date(2014, 3, 1)
@@ -65,3 +69,52 @@ def test_suggestions_equal_comparing_all_names(spark):
     for r in found:
         near = min(((_distance(r.name, n), n) for n in listed if n and abs(len(n) - len(r.name)) < 3), default=(9, ""))
         assert (r.distance, r.suggestion) == (near if near[0] <= 2 else (None, None))
+
+
+def _best_split(values: np.ndarray) -> list[int]:
+    """The levels found by trying every split."""
+    price = 3 * np.log(len(values)) * np.mean(np.diff(values) ** 2) / 2
+
+    def tries(begin: int):
+        yield ((values[begin:] - values[begin:].mean()) ** 2).sum(), [begin]
+        for end in range(begin + 12, len(values) - 11):
+            own = ((values[begin:end] - values[begin:end].mean()) ** 2).sum()
+            yield from ((own + price + cost, [begin, *starts]) for cost, starts in tries(end))
+    return min(tries(0))[1]
+
+
+def test_levels_equal_trying_every_split():
+    chance = np.random.default_rng(5)
+    for n in (5, 23, 24, 37, 50):
+        for step in (0.0, 0.5, 4.0):
+            values = chance.normal(size=n) + step * (np.arange(n) >= n // 2)
+            assert T.split_levels(values) == (_best_split(values) if n >= 24 else [0])
+    assert T.split_levels(np.full(60, 0.1)) == [0]
+    assert T.split_levels(np.repeat([0.1, 0.3, 0.2], 20) + chance.normal(size=60) * 1e-3) == [0, 20, 40]
+
+
+def test_levels_cover_all_months(spark):
+    rows = [(p, dt.date(2010 + m // 12, m % 12 + 1, 3)) for m in range(48) for p, n in ((1, 3 if m < 24 else 9), (2, 9 if m < 24 else 3))
+            for _ in range(n + m % 2) if m != 30]
+    found = sorted(tuple(r) for r in T.level_changes(spark.createDataFrame(rows, "precinct int, report_date date")).collect())
+    assert [(r[0], r[1].year, r[2].year) for r in found] == [(1, 2010, 2011), (1, 2012, 2013), (2, 2010, 2011), (2, 2012, 2013)]
+    assert sum(r[3] for r in found) == len(rows)
+    assert T.level_changes(spark.createDataFrame([], "precinct int, report_date date")).count() == 0
+
+
+def test_block_estimates_of_every_span(spark):
+    chance = random.Random(8)
+    rows = [(b, dt.date(2012 + m // 12, m % 12 + 1, 9), 40.5 + chance.randrange(60 * m + 9) / 1000 + 0.0004, -74.0)
+            for b, months in (("X", range(14)), ("Y", (3, 9))) for m in months for _ in range(150)]
+    typed = spark.createDataFrame(rows * 2, "borough string, report_date date, latitude double, longitude double")
+    found = {(r.borough, r.first_month, r.last_month): r.blocks for r in T.blocks_hit(T.monthly_block_sketches(typed)).collect()}
+    months = sorted({d.replace(day=1) for _, d, *_ in rows})
+    expected = {}
+    for borough in "XY":
+        for i, a in enumerate(months):
+            for b in months[i:]:
+                hit = {lat for name, d, lat, _ in rows if name == borough and a <= d.replace(day=1) <= b}
+                if hit:
+                    expected[borough, a, b] = len(hit)
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(n, rel=0.05, abs=1) for k, n in expected.items())

@@ -57,3 +57,17 @@ def test_lookup_list_keeps_commas_and_padding(spark, tmp_path):
     path.write_text("Elm Houses\nelm houses\nOak Court, Phase 2\n  Pine Towers  \n")
     names = sorted(r.name for r in sinks.scan_lookup_list(spark, str(path)).collect())
     assert names == ["  PINE TOWERS  ", "ELM HOUSES", "OAK COURT, PHASE 2"]
+
+
+def test_large_export_is_read_in_parallel(spark, tmp_path):
+    """One made-up export file without line breaks in values, read both ways."""
+    rows = [record(cmplnt_num=str(i), pd_desc='DETAIL, "17"') for i in range(3000)]
+    sinks.sink_clean_csv(table(spark, rows).coalesce(1), str(tmp_path / "export"))
+    whole = sinks.scan_complaints_csv(spark, str(tmp_path / "export"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        split = sinks.scan_complaints_csv(spark, str(tmp_path / "export"), line_breaks=False)
+        assert split.rdd.getNumPartitions() > 3 and whole.rdd.getNumPartitions() > 1
+        assert sorted(split.collect()) == sorted(whole.collect()) and split.count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
