@@ -8,12 +8,10 @@ stage that runs.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.llm import exact, jobs, mixing, near, packing, quality
-from blotter.operators.lookup import ensure_checkpoint_dir
+from blotter.operators.lookup import work_folder
 from blotter.sources.tables import read_table
 
 
@@ -53,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``data_dir``."""
-    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = work_folder(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
