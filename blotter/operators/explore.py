@@ -46,6 +46,12 @@ def borough_poverty_counts(by_borough_year: DataFrame, poverty: DataFrame) -> Da
             .select("borough", "year", "poverty_rate", "n"))
 
 
+def paired_series(comparison: str, counts: DataFrame, values: DataFrame) -> DataFrame:
+    """Two series ``area, period, n`` and ``area, period, value`` paired where both have the period."""
+    return (counts.join(values.dropDuplicates(["area", "period"]), ["area", "period"])
+            .select(F.lit(comparison).alias("comparison"), "area", "period", "value", "n"))
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson correlation, null when there are under two points or a series is constant."""
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))

@@ -10,6 +10,7 @@ from blotter.operators import reports as R
 from blotter.operators import spatial as SP
 from blotter.plans import reference_sql as S
 from blotter.plans.inputs import typed
+from blotter.sources.sinks import scan_series_csv
 from blotter.sources.tables import read_poverty_rates, read_table, read_temperatures
 
 
@@ -25,6 +26,21 @@ def borough_poverty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_poverty_rates(spark, data_dir))
 
 
+def compare_series_files(spark: SparkSession, monthly_counts: str, temperatures: str, yearly_counts: str,
+                         poverty_rates: str) -> DataFrame:
+    """Published complaint counts beside temperature and poverty, read from ``period,value`` files.
+
+    Each path is a file or a folder. Yearly counts lie in files named ``crimes_by_BOROUGH_per_year.csv``
+    and poverty rates in files named ``BOROUGH_poverty.csv``, in upper or lower case.
+    """
+    monthly = E.paired_series("temperature", scan_series_csv(spark, monthly_counts, "n bigint"),
+                              scan_series_csv(spark, temperatures, "value double"))
+    yearly = E.paired_series(
+        "poverty", scan_series_csv(spark, yearly_counts, "n bigint", r"(?i)^crimes_by_(.+)_per_year\b"),
+        scan_series_csv(spark, poverty_rates, "value double", r"(?i)^(.+)_poverty\b"))
+    return monthly.unionByName(yearly)
+
+
 def temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of monthly complaint counts with monthly temperature."""
     return E.temperature_correlation(monthly_temperature_counts(spark, data_dir))

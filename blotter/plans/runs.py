@@ -160,7 +160,7 @@ def run_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     table = f"{out_dir}/cleaned_table"
     sinks.settle_table(spark, table)
     taken = run_to_completion(spark, data_dir, "complaint_lines.parquet", records(spark, data_dir),
-                              read_precincts(spark, data_dir), out=f"{out_dir}/deliveries")
+                              read_precincts(spark, data_dir), out=f"{out_dir}/deliveries", with_counts=False)
     base = spark.read.parquet(table)
     picked = written(latest_updates(cleaned_deliveries(spark, taken)))
     report = f"{out_dir}/restated_counts/v={sinks.earlier_tables(spark, table)}"

@@ -16,9 +16,9 @@ from blotter.streaming import deliveries as D
 from blotter.streaming.alerts import surge_alerts
 
 
-def _run(spark: SparkSession, data_dir: str, **options) -> str:
-    return D.run_to_completion(spark, data_dir, "complaint_lines.parquet",
-                               records(spark, data_dir), read_precincts(spark, data_dir), **options)
+def _run(spark: SparkSession, data_dir: str, with_counts: bool = False, with_alerts: bool = False) -> str:
+    return D.run_to_completion(spark, data_dir, "complaint_lines.parquet", records(spark, data_dir),
+                               read_precincts(spark, data_dir), with_counts=with_counts, with_alerts=with_alerts)
 
 
 def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_borough_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running complaints per borough and report year after the whole stream."""
-    return D.borough_year_counts(spark, _run(spark, data_dir))
+    return D.borough_year_counts(spark, _run(spark, data_dir, with_counts=True))
 
 
 def rejected_complaint_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,17 +47,21 @@ def with_line_kind(lines: DataFrame) -> DataFrame:
     return lines.withColumn("kind", line_kind(F.col("line")))
 
 
-def parse_records(classified: DataFrame, *extra: str) -> DataFrame:
-    """Record lines as ``line_no, file_name, received_at``, columns ``extra`` and the 24 complaint
-    columns."""
-    fields = F.col("_fields")
-    parsed = (classified.where(F.col("kind") == "record")
-              .select("line_no", "file_name", "received_at", *extra, split_fields(F.col("line")).alias("_fields")))
+def with_fields(classified: DataFrame, *extra: str) -> DataFrame:
+    """Lines as ``line_no, file_name, received_at``, columns ``extra`` and the 24 complaint columns, which
+    are empty unless the line is a record."""
+    fields, record = F.col("_fields"), F.when(F.col("kind") == "record", F.col("line"))
+    parsed = classified.select("line_no", "file_name", "received_at", *extra, split_fields(record).alias("_fields"))
     return parsed.select("line_no", "file_name", "received_at", *extra,
                          *[F.coalesce(F.get(fields, i), F.lit("")).alias(c)
                            for i, c in enumerate(COLUMNS)])
 
 
+def parse_records(classified: DataFrame) -> DataFrame:
+    """Record lines as ``line_no, file_name, received_at`` and the 24 complaint columns."""
+    return with_fields(classified.where(F.col("kind") == "record"))
+
+
 def scan_complaint_lines(lines: DataFrame) -> DataFrame:
     """Parse every delivered line, skipping header, blank and malformed lines."""
     return parse_records(with_line_kind(lines))

@@ -127,8 +127,15 @@ def scan_lookup_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.upper(F.col("value")).alias("name")).distinct()
 
 
-def scan_series_csv(spark: SparkSession, path: str, schema: str,
-                    group_pattern: str = r"^([a-z]+)_") -> DataFrame:
-    """Headerless series files (``period,value``) with the group taken from each file's name."""
-    return (spark.read.schema(schema).options(header="false").csv(path)
-            .withColumn("group", F.regexp_extract(F.col("_metadata.file_name"), group_pattern, 1)))
+def scan_series_csv(spark: SparkSession, path: str, value: str, group_pattern: str | None = None) -> DataFrame:
+    """Headerless series files as ``area, period int`` and the column that ``value`` declares.
+
+    ``path`` is a file or a folder of them. The area is what the group of ``group_pattern`` matches in the
+    file's name, in lower case; without a pattern it is 'city'. Lines without a period and files whose name
+    doesn't match are left out.
+    """
+    area = (F.lower(F.regexp_extract(F.col("_metadata.file_name"), group_pattern, 1)) if group_pattern
+            else F.lit("city"))
+    return (spark.read.schema(f"period int, {value}")
+            .options(header="false", ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true").csv(path)
+            .withColumn("area", area).where("area <> '' AND period IS NOT NULL"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from blotter.operators import checks as C
 from blotter.operators import quality as Q
 from blotter.schema import COLUMNS
+from blotter.plans.explore import compare_series_files
 from blotter.sources import sinks
 from blotter.sources.tables import complaint_records
 from records import record, table
@@ -71,3 +72,18 @@ def test_large_export_is_read_in_parallel(spark, tmp_path):
         assert sorted(split.collect()) == sorted(whole.collect()) and split.count() == 3000
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_series_files_pair_by_period_and_name(spark, tmp_path):
+    """Made-up series: shuffled lines, periods that only one side has, names in either case."""
+    files = {"months/crimes.csv": "12,5\n1,7\n3,9\n", "temps/t.csv": "3, 40.5\n\n1,30\n2,31\n",
+             "years/crimes_by_STATENISLAND_per_year.csv": "2007,20\n2006,10\n", "years/crimes_by_bronx_per_year.csv": "2006,4\n",
+             "years/notes.csv": "2006,99\n", "rates/statenisland_poverty.csv": "2006,10.1\n2008,9\n2007,11\n",
+             "rates/Bronx_poverty.csv": "2006,28.5\n"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    pairs = compare_series_files(spark, *[str(tmp_path / d) for d in ("months", "temps", "years", "rates")])
+    assert sorted(map(tuple, pairs.collect())) == [
+        ("poverty", "bronx", 2006, 28.5, 4), ("poverty", "statenisland", 2006, 10.1, 10),
+        ("poverty", "statenisland", 2007, 11.0, 20), ("temperature", "city", 1, 30.0, 7), ("temperature", "city", 3, 40.5, 9)]

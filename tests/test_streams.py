@@ -98,9 +98,10 @@ def test_restart_neither_loses_nor_repeats(spark, tiny, chunks, tmp_path):
 
 
 def test_smaller_number_arriving_later_wins(spark, tiny, tmp_path):
-    """The same made-up line first as number 50, after a restart as 10, then as 70."""
+    """The same line, and a made-up one that isn't CSV, first as number 50, after a restart as 10, then as 70."""
     line = read_complaint_lines(spark, tiny).join(
         S.stream_clean_deliveries(spark, tiny).select("line_no").limit(1), "line_no").cache()
+    line = line.unionByName(line.withColumn("line", F.lit('1,"never closed')))
     folder, out = str(tmp_path / "in"), str(tmp_path / "out")
     counts = []
     for at, number in enumerate((50, 10, 70)):
@@ -108,6 +109,7 @@ def test_smaller_number_arriving_later_wins(spark, tiny, tmp_path):
         _run(spark, tiny, folder, out)
         counts.append(_collect(D.borough_year_counts(spark, out)))
     assert [r.line_no for r in D.cleaned_deliveries(spark, out).collect()] == [10]
+    assert [(r.line_no, r.line) for r in D.malformed_deliveries(spark, out).collect()] == [(10, '1,"never closed')]
     assert counts[0] == counts[1] == counts[2] and counts[0][0][2] == 1
 
 
