@@ -45,11 +45,10 @@ def test_hotspot_cells_match_brute_force(spark, small):
     grid.unpersist()
 
 
-def test_hotspot_clusters_cover_every_viewport_point(spark, tiny):
+def test_hotspot_clusters_cover_every_point(spark, tiny):
     typed = inputs.typed(spark, tiny)
     clusters = SP.hotspot_clusters(typed, k=3).collect()
-    inside = E.point_density_grid(typed).groupBy().sum("n").collect()[0][0]
-    assert sum(r.n for r in clusters) == inside
+    assert sum(r.n for r in clusters) == typed.count()
     assert all(40.49 <= r.center_latitude <= 40.93 for r in clusters)
 
 
