@@ -12,8 +12,11 @@ threshold; groups are the connected components of all links.
    has been reached needs no further links, so a group of near copies takes far fewer comparisons
    than it has pairs, and pairs are never written out.
 
-A cluster too large for one task is dealt over blocks, and every two blocks are compared in a task
-of their own.
+A cluster too large for one task is dealt by bands instead: a text goes only where it shares a band,
+together with the band's first text. What doesn't fit one task there is dealt over slices that all
+hold this first text, so a mass of near copies becomes one group without meeting each other. Only
+bands in which several groups are left are looked at again, across slices, and never within the
+largest group.
 """
 
 from __future__ import annotations
@@ -23,12 +26,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
 from blotter.llm.texts import Slice, mix, runs_of, slices
-from blotter.operators.lookup import stored
+from blotter.operators.lookup import checked_broadcast, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -37,7 +40,7 @@ BAND_ROWS = 5
 BANDS = 32
 MISS_PROBABILITY = 1e-6
 BATCH = 20
-# Shingles of a cluster, or of a block of it, that one task takes.
+# Shingles of a cluster, or of a slice of a band, that one task takes.
 MOST_SHINGLES = 4_000_000
 
 _RANDOM = np.random.default_rng(20)
@@ -184,6 +187,55 @@ def _resolve(percent: int, miss: float) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _task(cluster: str, one: Column, other: Column) -> Column:
+    return F.struct(F.col(cluster).alias("cluster"), F.least(one, other).cast("int").alias("low"),
+                    F.greatest(one, other).cast("int").alias("high")).alias("task")
+
+
+def _slices_of(size: Column) -> Column:
+    """How many tasks ``size`` shingles are dealt over."""
+    return F.ceil(size / MOST_SHINGLES).cast("int")
+
+
+def _slice(slices: Column) -> Column:
+    """The slice, from 0, in which a row's node lies."""
+    return F.pmod(F.xxhash64("node"), slices).cast("int")
+
+
+def _by_band(dealt: DataFrame) -> DataFrame:
+    """``node, task`` for texts that share a band (``node, n_shingles, band, first``).
+
+    Bands with the same first text are one task, or several that all hold this text.
+    """
+    members = dealt.select("node", "n_shingles", "first").distinct()
+    slices = members.groupBy("first").agg(_slices_of(F.sum("n_shingles")).alias("slices"))
+    at = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(_slice(F.col("slices"))))
+    return (members.join(slices, "first").select("node", "first", F.explode(at).alias("at"))
+            .select("node", _task("first", F.col("at"), F.col("at"))))
+
+
+def _across_slices(dealt: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, task`` for texts that ``_by_band`` dealt to several slices and that aren't all in one group yet.
+
+    Texts outside the largest group meet all others of their bands. Those within it only meet the former.
+    """
+    sliced = (dealt.select("node", "n_shingles", "first").distinct().groupBy("first").agg(F.sum("n_shingles").alias("size"))
+              .where(F.col("size") > MOST_SHINGLES).select("first"))
+    named = (dealt.join(sliced, "first").join(groups, "node", "left")
+             .withColumn("group", F.coalesce("component", "node")).drop("component"))
+    mixed = named.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+    members = stored(named.join(mixed, "band").select("node", "n_shingles", "first", "group").distinct())
+    sizes = (members.groupBy("first", "group").agg(F.sum("n_shingles").alias("size"))
+             .groupBy("first").agg(F.max(F.struct("size", "group")).alias("main"), F.sum("size").alias("size"))
+             .select("first", F.col("main.group").alias("main"), _slices_of(F.col("main.size")).alias("inner"),
+                     _slices_of(F.col("size") - F.col("main.size")).alias("outer")))
+    inside = F.col("group") == F.col("main")
+    own = F.when(inside, F.col("outer") + _slice(F.col("inner"))).otherwise(_slice(F.col("outer")))
+    last = F.col("outer") - 1 + F.when(inside, 0).otherwise(F.col("inner"))
+    return (members.join(sizes, "first").select("node", "first", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+            .select("node", _task("first", F.col("own"), F.col("other"))))
+
+
 def _grouped(docs: DataFrame, k: int, percent: int, miss: float) -> DataFrame:
     """``near_duplicates`` with ``text_hash``, which tells apart texts that share a doc_id."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -198,18 +250,25 @@ def _grouped(docs: DataFrame, k: int, percent: int, miss: float) -> DataFrame:
     shared = (bands.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
     clusters = stored(connected_components(bands.join(shared, "band").select(F.col("node").alias("a"), "b")))
 
-    members = clusters.join(classes.select("node", "first_id", "n_shingles", "set_key"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / MOST_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tasks = (members.join(blocks, "component")
-             .withColumn("task", F.explode(F.transform(others, lambda o: F.struct(
-                 F.col("component").alias("cluster"), F.least(o, own).alias("low"), F.greatest(o, own).alias("high")))))
-             .select(F.col("first_id").alias("doc_id"), "node", "task", "set_key"))
-    placed = rows.join(tasks, "doc_id").mapInArrow(
-        _members(k), "node bigint, task struct<cluster:bigint,low:int,high:int>, shingles array<bigint>")
-    links = placed.groupBy("task").applyInArrow(_resolve(percent, miss), "a bigint, b bigint")
-    groups = stored(connected_components(links))
+    members = clusters.join(classes.select("node", "n_shingles"), "node")
+    crowded = stored(members.groupBy("component").agg(F.sum("n_shingles").alias("size"))
+                     .where(F.col("size") > MOST_SHINGLES).select("component"))
+
+    def links(tasks: DataFrame) -> DataFrame:
+        placed = rows.join(tasks.join(classes.select("node", F.col("first_id").alias("doc_id"), "set_key"), "node"), "doc_id")
+        return (placed.mapInArrow(_members(k), "node bigint, task struct<cluster:bigint,low:int,high:int>, shingles array<bigint>")
+                .groupBy("task").applyInArrow(_resolve(percent, miss), "a bigint, b bigint"))
+
+    if crowded.isEmpty():
+        found = links(members.select("node", _task("component", F.lit(0), F.lit(0))))
+    else:
+        marked = checked_broadcast(crowded)
+        whole = members.join(marked, "component", "left_anti")
+        dealt = stored(members.join(marked, "component").join(bands, "node").join(shared, "band")
+                       .select("node", "n_shingles", "band", F.col("b").alias("first")))
+        found = stored(links(whole.select("node", _task("component", F.lit(0), F.lit(0))).unionByName(_by_band(dealt))))
+        found = found.unionByName(links(_across_slices(dealt, connected_components(found))))
+    groups = stored(connected_components(found))
 
     # A group is named by its smallest doc_id, and one set of that document stays.
     firsts = (groups.join(classes.select("node", "first_id", "set_key"), "node").groupBy("component")

@@ -86,6 +86,20 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(i, g) for i, _, g in expected_groups(texts, 5)]
 
 
+@pytest.mark.parametrize("most", [150, 700, 3000])
+def test_groups_with_common_boilerplate_in_large_clusters(spark, monkeypatch, most):
+    monkeypatch.setattr(near, "MOST_SHINGLES", most)
+    shared = prose(30, 70)
+    texts = [prose(50, 40)]
+    for group in range(8):
+        own = prose(40 + group, 50).split()
+        texts += [" ".join([shared, *own[:i], f"edit{i}", *own[i + 1:]]) for i in range(0, 12 if group == 3 else 3 * group % 7)]
+    found = near.near_duplicates(documents(spark, texts)).collect()
+    expected = expected_groups(texts, 5)
+    assert 4 < len({g for _, _, g in expected}) < len(texts)
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
+
+
 def test_near_filter_keeps_the_first_document(spark):
     text = prose(3, 100)
     docs = documents(spark, [text, text + " tail", prose(4, 100), None], extra=["component_id"])
