@@ -29,7 +29,9 @@ from blotter.plans.reports import COUNT_BY_BOROUGH_YEAR_SQL
 from blotter.plans.streams import UPSERT_DELIVERED_COMPLAINTS_SQL
 from blotter.schema import COLUMNS
 from blotter.sources import sinks
-from blotter.sources.tables import read_housing_list, read_poverty_rates, read_precincts, read_temperatures
+from blotter.sources.tables import (
+    read_housing_list, read_poverty_rates, read_precincts, read_temperatures, table_files,
+)
 from blotter.streaming.deliveries import cleaned_deliveries, run_to_completion
 
 
@@ -159,7 +161,7 @@ def run_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """
     table = f"{out_dir}/cleaned_table"
     sinks.settle_table(spark, table)
-    taken = run_to_completion(spark, data_dir, "complaint_lines.parquet", records(spark, data_dir),
+    taken = run_to_completion(spark, *table_files(spark, data_dir, "complaint_lines"), records(spark, data_dir),
                               read_precincts(spark, data_dir), out=f"{out_dir}/deliveries", with_counts=False)
     base = spark.read.parquet(table)
     picked = written(latest_updates(cleaned_deliveries(spark, taken)))

@@ -11,13 +11,13 @@ from blotter.plans import reference_sql as S
 from blotter.plans.deliveries import LINE_FIELDS_SQL, LINE_KIND_SQL
 from blotter.plans.inputs import cleaned, records
 from blotter.schema import COLUMNS
-from blotter.sources.tables import read_precincts
+from blotter.sources.tables import read_precincts, table_files
 from blotter.streaming import deliveries as D
 from blotter.streaming.alerts import surge_alerts
 
 
 def _run(spark: SparkSession, data_dir: str, with_counts: bool = False, with_alerts: bool = False) -> str:
-    return D.run_to_completion(spark, data_dir, "complaint_lines.parquet", records(spark, data_dir),
+    return D.run_to_completion(spark, *table_files(spark, data_dir, "complaint_lines"), records(spark, data_dir),
                                read_precincts(spark, data_dir), with_counts=with_counts, with_alerts=with_alerts)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schema import COLUMNS, HEADER_NAMES, RAW_SCHEMA
-from blotter.sources.tables import complaint_records
+from blotter.sources.tables import complaint_records, hadoop_files
 
 UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -53,21 +53,15 @@ def scan_complaints_csv(spark: SparkSession, path: str, line_breaks: bool = True
     return complaint_records(raw.repartition(spark.sparkContext.defaultParallelism) if line_breaks else raw)
 
 
-def _files(spark: SparkSession, path: str):
-    """Hadoop's file system for ``path`` and a function that makes its paths."""
-    make = spark._jvm.org.apache.hadoop.fs.Path
-    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
-
-
 def earlier_tables(spark: SparkSession, path: str) -> int:
     """How many tables ``replace_table`` has moved aside at ``path``."""
-    files, make = _files(spark, path)
+    files, make = hadoop_files(spark, path)
     return len(files.globStatus(make(f"{path}_before-*")))
 
 
 def settle_table(spark: SparkSession, path: str) -> None:
     """Finish a replacement of the table at ``path`` that was stopped after its rows were complete."""
-    files, make = _files(spark, path)
+    files, make = hadoop_files(spark, path)
     if not files.exists(make(f"{path}_next/_SUCCESS")):
         return
     moves = [(f"{path}_next", path)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import parse_date
+from blotter.sources.tables import hadoop_files
 
 LEAST = 5
 WEEKS_BEFORE = 4
@@ -66,5 +67,8 @@ def raise_alerts(new_rows: DataFrame, batch_id: int, out: str, latest) -> None:
 
 
 def surge_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """All alerts raised so far."""
+    """All alerts raised so far; none if no line has been counted yet."""
+    files, make = hadoop_files(spark, out)
+    if not files.exists(make(f"{out}/alerts")):
+        return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts").select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -113,6 +114,19 @@ def test_smaller_number_arriving_later_wins(spark, tiny, tmp_path):
     assert counts[0] == counts[1] == counts[2] and counts[0][0][2] == 1
 
 
+def test_lines_in_a_folder_of_files_are_read(spark, small, tmp_path):
+    for name in ("complaints", "housing_developments", "precincts"):
+        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    table = tmp_path / "complaint_lines.parquet"
+    lines = read_complaint_lines(spark, small)
+    lines.repartition(3).write.parquet(str(table))
+    for job in (S.stream_clean_deliveries, S.precinct_surge_alerts):
+        expected = _collect(job(spark, small))
+        assert expected and _collect(job(spark, str(tmp_path))) == expected
+    lines.where("false").write.mode("overwrite").parquet(str(table))
+    assert S.precinct_surge_alerts(spark, str(tmp_path)).count() == 0
+
+
 def test_damaged_counts_are_an_error(spark, tmp_path):
     folder = tmp_path / "out" / "counts"
     assert D.borough_year_counts(spark, str(tmp_path / "out")).count() == 0
