@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from blotter.operators import dependencies as P
 from blotter.operators import nearby as N
 from blotter.operators import timing as T
 from blotter.operators.spelling import suggest_names
@@ -50,6 +52,41 @@ def test_crowded_corner_is_not_compared_pair_by_pair(spark):
     assert N.near_repeat_rate(rows).first().near_repeats == 20_000
 
 
+def _removals(records: list[tuple], i: int, j: int) -> tuple:
+    given = [(r[i], r[j]) for r in records if r[i].strip()]
+    most = {}
+    for (x, _), n in Counter(given).items():
+        most[x] = max(n, most.get(x, 0))
+    commonest = max(Counter(y for _, y in given).values(), default=0)
+    return len(given), len(most), len(given) - sum(most.values()), len(given) - commonest
+
+
+def test_dependencies_equal_counting_every_pair(spark, monkeypatch):
+    chance = random.Random(3)
+    names = ["key", "few", "some", "gaps", "empty", "once"]
+    rows = [(str(chance.randrange(3000)), chance.choice("abc"), str(chance.randrange(40)), chance.choice(["", " ", "x", "y", "z"]),
+             "", str(i) if i else " ") for i in range(2000)]
+    records = spark.createDataFrame(rows, names).repartition(3)
+    expected = {(a, b): _removals(rows, i, j) for i, a in enumerate(names) for j, b in enumerate(names) if i != j}
+
+    def found():
+        return {(r.determinant, r.dependent): (r.n, r.n_values, r.exceptions, r.baseline) for r in P.column_dependencies(records).collect()}
+    assert found() == expected
+    # Texts that share a code are noticed, and other codes are taken.
+    code = P._code
+    monkeypatch.setattr(P, "_code", lambda name, seed: code(name, seed) % (1 << 62 if seed else 1 << 4))
+    assert found() == expected
+
+
+def test_texts_that_occur_once_stay_out_of_the_pairs(spark):
+    """Nearly unique keys and places would otherwise make a pair with each column of each record."""
+    records = spark.range(20_000).selectExpr("cast(id AS string) AS key", "cast(id % 9 AS string) AS few", "cast(-id AS string) AS place")
+    _, repeated = P._text_counts(records, 0)
+    codes = records.select(*[P._code(c, 0).alias(c) for c in records.columns])
+    pairs = codes.mapInArrow(P._pair_counts(repeated), "a smallint, b smallint, x bigint, y bigint, n bigint")
+    assert pairs.count() < 2_000
+
+
 def _distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
