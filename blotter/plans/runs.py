@@ -3,7 +3,7 @@
 ``run_cleaning`` judges every record and writes the judged records once as Parquet. From there come
 the per-cell audit (tab-separated, one folder per column and outcome), the data-quality statistics,
 the frequencies of invalid times, the quarantine of rejected records and the cleaned table, both as
-CSV for delivery and as Parquet for the reports. ``run_reports`` types the cleaned table once and
+gzipped CSV for delivery and as Parquet for the reports. ``run_reports`` types the cleaned table once and
 writes every report. Each output is replaced on a rerun, so a run stopped half way and started
 again leaves the same files as one clean run.
 """
@@ -45,7 +45,8 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, raw_csv: str
     """
     recs = sinks.scan_complaints_csv(spark, raw_csv, line_breaks) if raw_csv else records(spark, data_dir)
     judged = written(C.judge(recs, lookups_for(spark, data_dir, recs), COLUMNS))
-    sinks.sink_audit_tsv(Q.column_audit(judged), f"{out_dir}/audit")
+    for column in COLUMNS:
+        sinks.sink_column_audit_tsv(Q.column_audit(judged, [column]), column, f"{out_dir}/audit")
     values, n_records = Q.invalid_values_and_records(judged)
     counts = Q.counts_from_invalid(n_records, values)
     table = {"header": "true", "sep": "\t", **sinks.UNTRIMMED}
@@ -54,13 +55,13 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str, raw_csv: str
         report.repartition(1).write.mode("overwrite").options(**table).csv(f"{out_dir}/{name}")
     Q.key_status_counts(judged.select(F.col("cmplnt_num__reason").alias("reason"))).write.mode(
         "overwrite").options(header="true").csv(f"{out_dir}/key_statistics")
-    sinks.sink_split(C.classify_date_span(recs), "span", f"{out_dir}/date_spans")
+    sinks.sink_split(C.classify_date_span(judged), "span", f"{out_dir}/date_spans")
     failed = F.array_compact(F.array(*[F.when(~ok, F.lit(n)) for n, ok in K.gate_checks()]))
     (judged.where(~K.kept()).select("cmplnt_num", failed.alias("failed"),
                                     F.array(*[F.col(c) for c in COLUMNS]).alias("raw_values"))
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     judged.where(K.kept()).select(*K.cleaned_values()).write.mode("overwrite").parquet(f"{out_dir}/cleaned_table")
-    sinks.sink_clean_csv(spark.read.parquet(f"{out_dir}/cleaned_table"), f"{out_dir}/cleaned")
+    sinks.sink_clean_csv(spark.read.parquet(f"{out_dir}/cleaned_table"), f"{out_dir}/cleaned", compression="gzip")
     return {name: f"{out_dir}/{name}" for name in ("audit", "statistics", "invalid_times", "quarantine", "cleaned",
                                                    "cleaned_table")}
 

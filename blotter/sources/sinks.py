@@ -14,13 +14,22 @@ from blotter.schema import COLUMNS, HEADER_NAMES, RAW_SCHEMA
 from blotter.sources.tables import complaint_records, hadoop_files
 
 UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+AUDIT_FORMAT = {"sep": "\t", "header": "true", "escape": '"', "compression": "gzip", **UNTRIMMED}
+# A file whose values hold line breaks is read in one task, and so is a gzipped one.
+RECORDS_PER_FILE = 100_000
 
 
 def sink_audit_tsv(audit: DataFrame, path: str) -> None:
-    """The per-cell audit, tab-separated with a header, one folder per column and outcome."""
+    """The per-cell audit, tab-separated with a header and gzipped, one folder per column and outcome."""
     # Large groups are still split over tasks, but each task writes few of the folders.
     (audit.hint("rebalance", "column_name", "outcome").write.mode("overwrite").partitionBy("column_name", "outcome")
-     .options(sep="\t", header="true", escape='"', **UNTRIMMED).csv(path))
+     .options(**AUDIT_FORMAT).csv(path))
+
+
+def sink_column_audit_tsv(audit: DataFrame, column: str, path: str) -> None:
+    """The folders of one column in the audit at ``path``, from its cells alone. No cell is shuffled."""
+    (audit.drop("column_name").write.mode("overwrite").partitionBy("outcome").options(**AUDIT_FORMAT)
+     .csv(f"{path}/column_name={column}"))
 
 
 def scan_audit_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -32,25 +41,33 @@ def scan_audit_tsv(spark: SparkSession, path: str) -> DataFrame:
     return audit.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in audit.columns])
 
 
-def sink_clean_csv(cleaned: DataFrame, path: str) -> None:
+def sink_clean_csv(cleaned: DataFrame, path: str, compression: str = "none") -> None:
     """The cleaned table as CSV: the source header, columns in source order, values quoted and
-    untrimmed."""
+    untrimmed, in files of at most ``RECORDS_PER_FILE`` records."""
     named = cleaned.select(*[F.col(c).alias(h) for c, h in zip(COLUMNS, HEADER_NAMES)])
     (named.write.mode("overwrite")
-     .options(header="true", quoteAll="true", escape='"', **UNTRIMMED).csv(path))
+     .options(header="true", quoteAll="true", escape='"', compression=compression, maxRecordsPerFile=RECORDS_PER_FILE,
+              **UNTRIMMED).csv(path))
+
+
+def _few_large_files(spark: SparkSession, path: str) -> bool:
+    """Whether one file at ``path`` holds more than twice the share that each task would have."""
+    sizes = spark.read.format("binaryFile").load(path).agg(F.max("length").alias("largest"), F.sum("length").alias("all")).first()
+    return sizes.largest is not None and sizes.largest * spark.sparkContext.defaultParallelism > 2 * sizes.all
 
 
 def scan_complaints_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read raw or cleaned complaint CSV with a header: 24 text columns, repeated header rows
     dropped, empty fields read as ''.
 
-    Values may hold line breaks, so each file is read in one task; its records are then dealt over all
-    tasks. An export known to have no ``line_breaks`` within values is split while it is read.
+    Values may hold line breaks, so each file is read in one task. The records of a few large files are then
+    dealt over all tasks. An export known to have no ``line_breaks`` within values is split while it is read.
     """
     raw = (spark.read.schema(RAW_SCHEMA)
            .options(header="true", escape='"', multiLine=str(line_breaks).lower(), **UNTRIMMED)
            .csv(path))
-    return complaint_records(raw.repartition(spark.sparkContext.defaultParallelism) if line_breaks else raw)
+    deal = line_breaks and _few_large_files(spark, path)
+    return complaint_records(raw.repartition(spark.sparkContext.defaultParallelism) if deal else raw)
 
 
 def earlier_tables(spark: SparkSession, path: str) -> int:

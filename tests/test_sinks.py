@@ -74,6 +74,16 @@ def test_large_export_is_read_in_parallel(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_evenly_filled_files_are_read_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "RECORDS_PER_FILE", 50)
+    recs = table(spark, [record(cmplnt_num=str(i), parks_nm="two\nlines") for i in range(5000)]).coalesce(1)
+    for compression in ("none", "gzip"):
+        sinks.sink_clean_csv(recs, str(tmp_path / compression), compression)
+        back = sinks.scan_complaints_csv(spark, str(tmp_path / compression))
+        assert "Exchange" not in back._jdf.queryExecution().toString()
+        assert sorted(back.collect()) == sorted(recs.collect())
+
+
 def test_series_files_pair_by_period_and_name(spark, tmp_path):
     """Made-up series: shuffled lines, periods that only one side has, names in either case."""
     files = {"months/crimes.csv": "12,5\n1,7\n3,9\n", "temps/t.csv": "3, 40.5\n\n1,30\n2,31\n",
