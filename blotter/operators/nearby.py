@@ -3,8 +3,8 @@
 Near repeats are found over squares and periods small enough that any two complaints in one of
 them are near each other. Where such a cell holds two complaints, all of its complaints have a
 neighbour and none is compared, so a crowded street corner costs no more than a count. Only a
-complaint alone in its cell looks at the cells within reach, and a crowded one among them meets at
-most one lone complaint from each cell around it.
+complaint alone in its cell looks around. It is copied to the few larger blocks within its reach, where a
+crowded one meets at most one lone complaint from each cell in and around its block.
 """
 
 from __future__ import annotations
@@ -24,6 +24,18 @@ def _reach(position: Column, reach: float, side: float) -> Column:
     return F.explode(F.sequence(F.floor((position - reach) / side), F.floor((position + reach) / side)))
 
 
+def _in_blocks(points: DataFrame, days: int, feet: float, within_reach: bool = False) -> DataFrame:
+    """Points with the block that they lie in, or once for each block ``within_reach``.
+
+    Blocks are twice as long as the reach to either side, so about eight are within it.
+    """
+    sides = {"east": ("x_coord", feet, 2 * feet), "north": ("y_coord", feet, 2 * feet), "period": ("day", days, 2 * (days + 1))}
+    rows = points.select("offense_code", "cmplnt_num", "day", "x_coord", "y_coord")
+    for name, (position, reach, side) in sides.items():
+        rows = rows.withColumn(name, _reach(F.col(position), reach, side) if within_reach else F.floor(F.col(position) / side))
+    return rows
+
+
 def near_repeats(typed: DataFrame, days: int = NEAR_DAYS, feet: float = NEAR_FEET) -> DataFrame:
     """``offense_code, cmplnt_num`` of every complaint with another of its offense within ``days`` and ``feet``.
 
@@ -42,15 +54,11 @@ def near_repeats(typed: DataFrame, days: int = NEAR_DAYS, feet: float = NEAR_FEE
                     .select(*cell, (F.col("first") != F.col("last")).alias("crowded")))
     crowded = points.join(cells.where("crowded"), cell, "left_semi").select("offense_code", "cmplnt_num")
 
-    alone = (points.join(cells.where("not crowded"), cell, "left_semi")
-             .select("offense_code", "cmplnt_num", "day", "x_coord", "y_coord")
-             .withColumn("east", _reach(F.col("x_coord"), feet, side))
-             .withColumn("north", _reach(F.col("y_coord"), feet, side))
-             .withColumn("period", _reach(F.col("day"), days, period)))
-    one, other = alone.alias("one"), points.alias("other")
-    same_cell = [F.col(f"one.{c}") == F.col(f"other.{c}") for c in cell]
+    alone = points.join(cells.where("not crowded"), cell, "left_semi")
+    one, other = _in_blocks(alone, days, feet, within_reach=True).alias("one"), _in_blocks(points, days, feet).alias("other")
+    same_block = [F.col(f"one.{c}") == F.col(f"other.{c}") for c in cell]
     apart = sum((F.pow(F.col(f"one.{c}") - F.col(f"other.{c}"), 2) for c in ("x_coord", "y_coord")), F.lit(0.0))
-    found = one.join(other, [*same_cell, F.col("one.cmplnt_num") != F.col("other.cmplnt_num"),
+    found = one.join(other, [*same_block, F.col("one.cmplnt_num") != F.col("other.cmplnt_num"),
                              F.abs(F.col("one.day") - F.col("other.day")) <= days, apart <= feet * feet], "left_semi")
     return crowded.unionByName(found.select("offense_code", "cmplnt_num")).distinct()
 

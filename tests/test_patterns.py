@@ -52,6 +52,12 @@ def test_crowded_corner_is_not_compared_pair_by_pair(spark):
     assert N.near_repeat_rate(rows).first().near_repeats == 20_000
 
 
+def test_lone_complaints_are_copied_to_few_blocks(spark):
+    points = spark.range(5000).selectExpr("101 AS offense_code", "cast(id AS string) AS cmplnt_num", "cast(id * 11 AS int) AS day",
+                                          "id * 777D AS x_coord", "id * 1234.5D AS y_coord")
+    assert N._in_blocks(points, 14, 660, within_reach=True).count() < 9 * 5000
+
+
 def _removals(records: list[tuple], i: int, j: int) -> tuple:
     given = [(r[i], r[j]) for r in records if r[i].strip()]
     most = {}
