@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from builders import ODD_TEXTS, documents, prose
 from pyspark.sql import functions as F
@@ -76,6 +78,23 @@ def test_packed_ids_match_the_tokenizer(spark):
     assert packing.pack_documents(documents(spark, ["x"]).limit(0), path).count() == 0
 
 
+def test_packing_takes_little_memory_for_many_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    texts = [" ".join(f"w{i * 2000 + j}" for j in range(2000)) for i in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    run = packing._pieces(path, packing.SEQUENCE_LENGTH, packing.SEPARATOR)
+    # The tokenizer itself is loaded before.
+    assert sum(b.num_rows for b in run(iter([batch.slice(0, 1)]))) > 0
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in run(iter([batch]))) > 300
+        left, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # 600,000 different words are remembered, and 4 MB of text were worked through.
+    assert left < 60e6 and most < 160e6
+
+
 def test_trees_keep_their_order():
     chance = np.random.default_rng(0)
     x = chance.random((2000, 3))
